@@ -131,9 +131,7 @@ def is_usable(cols: Sequence[str]):
 
 DISTRICTS_PROFILE_SQL = """
 WITH u AS (
-  UNPIVOT (SELECT row_number() OVER () AS rid, * FROM districts)
-  ON MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude, MedHouseVal
-  INCLUDE NULLS INTO NAME column_name VALUE v
+  SELECT * FROM (SELECT row_number() OVER () AS rid, * FROM districts) UNPIVOT INCLUDE NULLS (v FOR column_name IN (MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude, MedHouseVal))
 )
 SELECT column_name,
        CAST(count(*) AS BIGINT) AS n_rows,
@@ -151,8 +149,7 @@ FROM u GROUP BY column_name
 DISTRICTS_VALIDATION_SQL = """
 WITH d AS (SELECT DISTINCT * FROM districts),
 u AS (
-  UNPIVOT d ON MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude, MedHouseVal
-  INCLUDE NULLS INTO NAME column_name VALUE v
+  SELECT * FROM d UNPIVOT INCLUDE NULLS (v FOR column_name IN (MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude, MedHouseVal))
 )
 SELECT block_id, column_name,
        CASE WHEN v IS NULL THEN 'null' WHEN isnan(v) THEN 'nan' ELSE 'infinite' END AS problem
@@ -162,8 +159,7 @@ FROM u WHERE v IS NULL OR NOT isfinite(v)
 CORRELATION_MATRIX_SQL = """
 WITH d AS (SELECT DISTINCT * FROM districts),
 u AS (
-  UNPIVOT d ON MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude, MedHouseVal
-  INCLUDE NULLS INTO NAME col VALUE v
+  SELECT * FROM d UNPIVOT INCLUDE NULLS (v FOR col IN (MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude, MedHouseVal))
 ),
 p AS (
   SELECT a.col AS col_a, b.col AS col_b,
@@ -180,8 +176,7 @@ FROM p GROUP BY col_a, col_b
 FEATURE_TARGET_CORRELATION_SQL = """
 WITH d AS (SELECT DISTINCT * FROM districts),
 u AS (
-  UNPIVOT d ON MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude
-  INCLUDE NULLS INTO NAME column_name VALUE v
+  SELECT * FROM d UNPIVOT INCLUDE NULLS (v FOR column_name IN (MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude))
 ),
 p AS (
   SELECT column_name,

@@ -242,3 +242,83 @@ def card_pixel_head_training(spark: SparkSession, tables_dir: str, root: str = D
     feats = write_table(images.grid_features(files), os.path.join(out, "features"))
     train, valid, index = _labelled_image_features(feats)
     return train_head(train, valid, index, 12, out, **kw)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+IMAGE_TREE_CTE = r"""
+paths AS (SELECT DISTINCT path FROM image_files),
+img AS (
+  SELECT path, parts[1] AS split, parts[2] AS class_name
+  FROM (SELECT path, string_split(substr(path, 13), '/') AS parts FROM paths
+        WHERE starts_with(path, '/data/cards/')
+          AND regexp_matches(path, '(?i)\.(png|bmp|jpg|jpeg|ppm|pgm|tif|tiff|webp)$'))
+  WHERE len(parts) >= 3
+),
+dict AS (
+  SELECT CAST(row_number() OVER (ORDER BY class_name) - 1 AS INTEGER) AS label, class_name
+  FROM (SELECT DISTINCT class_name FROM img WHERE split = 'train')
+)"""
+
+CLASS_INDEX_SQL = "WITH" + IMAGE_TREE_CTE + "\nSELECT label, class_name FROM dict"
+
+ENCODE_LABELS_SQL = "WITH" + IMAGE_TREE_CTE + """
+SELECT path, split, img.class_name, label FROM img LEFT JOIN dict USING (class_name)
+"""
+
+DECODE_LABELS_SQL = "WITH" + IMAGE_TREE_CTE + """
+SELECT CAST(r.label AS INTEGER) AS label, dict.class_name
+FROM range(-1, 61) r(label) LEFT JOIN dict ON dict.label = r.label
+"""
+
+READ_IMAGE_SPLITS_SQL = "WITH" + IMAGE_TREE_CTE + """
+SELECT path, split, class_name FROM img WHERE split IN ('train', 'valid', 'test')
+"""
+
+IMAGE_SPLIT_CLASS_COUNTS_SQL = "WITH" + IMAGE_TREE_CTE + """
+SELECT split, class_name, CAST(count(*) AS BIGINT) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM img GROUP BY split, class_name
+"""
+
+IMAGE_LATEST_VERSIONS_SQL = """
+SELECT path, modificationTime, length, CAST(n_versions AS INTEGER) AS n_versions FROM (
+  SELECT path, modificationTime, length,
+         row_number() OVER (PARTITION BY path ORDER BY modificationTime DESC) AS r,
+         count(DISTINCT modificationTime) OVER (PARTITION BY path) AS n_versions
+  FROM image_files
+) WHERE r = 1
+"""
+
+READ_IMAGE_FOLDER_SQL = r"""
+WITH cur AS (
+  SELECT path, length, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY modificationTime DESC) AS r FROM image_files
+  ) WHERE r = 1
+)
+SELECT path, parts[1] AS class_name, length, content
+FROM (SELECT *, string_split(substr(path, 19), '/') AS parts FROM cur
+      WHERE starts_with(path, '/data/cards/train/')
+        AND regexp_matches(path, '(?i)\.(png|bmp|jpg|jpeg|ppm|pgm|tif|tiff|webp)$'))
+WHERE len(parts) >= 2
+"""
+
+IMAGE_ROWS_AT_POSITIONS_SQL = "WITH" + IMAGE_TREE_CTE + """
+SELECT pos, path, class_name, label FROM (
+  SELECT CAST(row_number() OVER (ORDER BY class_name, path) - 1 AS BIGINT) AS pos, path, class_name
+  FROM img WHERE split = 'train'
+) LEFT JOIN dict USING (class_name)
+WHERE pos IN (0, 100, 6000)
+"""
+
+FEATURE_COVERAGE_SQL = "WITH" + IMAGE_TREE_CTE + """,
+valid AS (
+  SELECT DISTINCT image_path AS path FROM image_features
+  WHERE features IS NOT NULL AND len(features) = 1280
+    AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+)
+SELECT split, class_name, CAST(count(*) AS BIGINT) AS n_images,
+       CAST(count(valid.path) AS BIGINT) AS n_with_features,
+       CAST(count(*) - count(valid.path) AS BIGINT) AS n_without
+FROM img LEFT JOIN valid USING (path) GROUP BY split, class_name
+"""

@@ -168,3 +168,103 @@ def card_head_training(spark: SparkSession, tables_dir: str, root: str = DEFAULT
     """Whole job on stored features: dictionary, head trained five epochs, loss history per epoch."""
     train, valid, index = head_training_data(spark, tables_dir, root)
     return train_head(train, valid, index, DIM, output_dir or new_output_dir(spark, "card_head_training"), **kw)
+
+
+# ---------------------------------------------------------------- scoring with a given head
+
+def rows_for_dictionary(spark: SparkSession, tables_dir: str, index: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Usable rows whose class is in the given dictionary, with its label."""
+    usable = usable_features(spark, tables_dir, root).where(F.col("class_name").isNotNull())
+    return usable.join(F.broadcast(index.select("class_name", "label")), "class_name")
+
+
+def predict_logits_for_head(spark: SparkSession, tables_dir: str, head: Head, root: str = DEFAULT_ROOT) -> DataFrame:
+    """(image_path, logits) for every usable stored vector under a given head."""
+    usable = usable_features(spark, tables_dir, root).select("image_path", "features")
+    return classification.predict_logits(usable, head)
+
+
+def cross_entropy_for_head(spark: SparkSession, tables_dir: str, head: Head, index: DataFrame,
+                           root: str = DEFAULT_ROOT) -> DataFrame:
+    """(split, n, loss): mean cross-entropy of a given head on each split."""
+    rows = rows_for_dictionary(spark, tables_dir, index, root).select("split", "label", "features")
+    return classification.cross_entropy(rows, head, by=["split"]).select("split", "n", "loss")
+
+
+def epoch_loss_for_head(spark: SparkSession, tables_dir: str, head: Head, index: DataFrame,
+                        batch_size: int = 32, root: str = DEFAULT_ROOT) -> DataFrame:
+    """(n, n_batches, loss): size-weighted mean of batch losses over training rows in
+    image_path order, cut into batches of ``batch_size``."""
+    rows = rows_for_dictionary(spark, tables_dir, index, root).where(F.col("split") == "train")
+    batched = positions.assign_batches(
+        positions.with_position(rows.select("image_path", "label", "features"), ["image_path"]), "pos", batch_size)
+    per_row = classification.row_losses(batched, [head])
+    batches = per_row.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("losses")[0]).alias("loss"))
+    return classification.epoch_loss(batches).select("n", "n_batches", "loss")
+
+
+def loss_history_for_heads(spark: SparkSession, tables_dir: str, heads: Sequence[Head], train_losses: Sequence[float],
+                           index: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """(epoch, train_loss, val_loss, n_valid) for given end-of-epoch heads and recorded training losses."""
+    valid = rows_for_dictionary(spark, tables_dir, index, root).where(F.col("split") == "valid")
+    return loss_history(valid.select("label", "features"), heads, train_losses)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+USABLE_FEATURES_CTE = """
+latest AS (
+  SELECT image_path, features FROM (
+    SELECT *, row_number() OVER (PARTITION BY image_path ORDER BY extracted_at DESC) AS r FROM image_features
+  ) WHERE r = 1
+),
+usable AS (
+  SELECT image_path, features, parts[1] AS split, parts[2] AS class_name
+  FROM (SELECT *, string_split(substr(image_path, 13), '/') AS parts FROM latest
+        WHERE starts_with(image_path, '/data/cards/')
+          AND features IS NOT NULL AND len(features) = 1280
+          AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x))))
+  WHERE len(parts) >= 2
+),
+train AS (SELECT * FROM usable WHERE split = 'train')"""
+
+LABELLED_FEATURE_TABLE_SQL = "WITH" + USABLE_FEATURES_CTE + """,
+labelled AS (SELECT * FROM usable WHERE len(string_split(substr(image_path, 13), '/')) >= 3),
+dict AS (
+  SELECT CAST(row_number() OVER (ORDER BY class_name) - 1 AS INTEGER) AS label, class_name
+  FROM (SELECT DISTINCT class_name FROM labelled WHERE split = 'train')
+)
+SELECT image_path, split, labelled.class_name, label, features FROM labelled LEFT JOIN dict USING (class_name)
+"""
+
+ASSIGN_BATCHES_SQL = "WITH" + USABLE_FEATURES_CTE + """
+SELECT image_path, CAST(pos // 32 AS BIGINT) AS batch_id, CAST(pos % 32 AS INTEGER) AS slot
+FROM (SELECT image_path, row_number() OVER (ORDER BY image_path) - 1 AS pos FROM train)
+"""
+
+COLLATE_BATCHES_SQL = "WITH" + USABLE_FEATURES_CTE + """,
+dict AS (
+  SELECT CAST(row_number() OVER (ORDER BY class_name) - 1 AS INTEGER) AS label, class_name
+  FROM (SELECT DISTINCT class_name FROM train)
+),
+pos AS (SELECT image_path, class_name, row_number() OVER (ORDER BY image_path) - 1 AS pos FROM train)
+SELECT CAST(pos // 32 AS BIGINT) AS batch_id, CAST(count(*) AS INTEGER) AS n,
+       list(label ORDER BY pos) AS labels
+FROM pos JOIN dict USING (class_name) GROUP BY pos // 32
+"""
+
+FEATURE_SCALER_SQL = "WITH" + USABLE_FEATURES_CTE + """,
+x AS (SELECT unnest(generate_series(0, 1279)) AS dim, unnest(features) AS v FROM train)
+SELECT CAST(dim AS INTEGER) AS dim, CAST(count(v) AS BIGINT) AS n, avg(v) AS mean,
+       CASE WHEN coalesce(stddev_pop(v), 0) = 0 THEN 1.0 ELSE stddev_pop(v) END AS scale
+FROM x GROUP BY dim
+"""
+
+IMAGE_FEATURE_STORE_UPSERT_SQL = """
+SELECT image_path, extracted_at, backbone, features FROM (
+  SELECT *, row_number() OVER (PARTITION BY image_path ORDER BY extracted_at DESC) AS r
+  FROM image_features
+  WHERE features IS NOT NULL AND len(features) = 1280
+    AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+) WHERE r = 1
+"""

@@ -260,3 +260,98 @@ def house_value_regression(spark: SparkSession, tables_dir: str, fit_scaler_on:
 def house_value_regression_train_scaled(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The regression job with scaler statistics fitted on training rows only."""
     return house_value_regression(spark, tables_dir, fit_scaler_on="train", output_dir=output_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+DISTRICTS_DEDUP_SQL = "SELECT DISTINCT * FROM districts"
+
+LOAD_DISTRICTS_SQL = "SELECT * FROM districts"
+
+FIRST_ROWS_SQL = "SELECT * FROM districts ORDER BY block_id LIMIT 5"
+
+TABLE_SHAPE_SQL = """
+SELECT 'districts' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(10 AS INTEGER) AS n_columns FROM districts
+UNION ALL
+SELECT 'image_files', CAST(count(*) AS BIGINT), CAST(4 AS INTEGER) FROM image_files
+"""
+
+ROWS_AT_POSITIONS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY block_id) - 1 AS BIGINT) AS pos, *
+  FROM (SELECT DISTINCT * FROM districts)
+) WHERE pos IN (0, 100, 6000)
+"""
+
+FEATURES_AND_TARGET_SQL = """
+SELECT block_id,
+       [MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude] AS features,
+       MedHouseVal AS target
+FROM (SELECT DISTINCT * FROM districts)
+"""
+
+USABLE_DISTRICTS_CTE = """
+usable AS (
+  SELECT DISTINCT * FROM districts
+  WHERE isfinite(MedInc) AND isfinite(HouseAge) AND isfinite(AveRooms) AND isfinite(AveBedrms)
+    AND isfinite(Population) AND isfinite(AveOccup) AND isfinite(Latitude) AND isfinite(Longitude)
+    AND isfinite(MedHouseVal)
+)"""
+
+TRAIN_TEST_SPLIT_SQL = "WITH" + USABLE_DISTRICTS_CTE + """,
+ranked AS (
+  SELECT block_id, row_number() OVER (ORDER BY md5('42:' || CAST(block_id AS VARCHAR)), block_id) AS r,
+         count(*) OVER () AS n
+  FROM usable
+)
+SELECT block_id, CASE WHEN r <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM ranked
+"""
+
+STANDARDIZE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM districts),
+s AS (
+  SELECT
+    avg(MedInc) FILTER (WHERE isfinite(MedInc)) AS m1, stddev_pop(MedInc) FILTER (WHERE isfinite(MedInc)) AS s1,
+    avg(HouseAge) FILTER (WHERE isfinite(HouseAge)) AS m2, stddev_pop(HouseAge) FILTER (WHERE isfinite(HouseAge)) AS s2,
+    avg(AveRooms) FILTER (WHERE isfinite(AveRooms)) AS m3, stddev_pop(AveRooms) FILTER (WHERE isfinite(AveRooms)) AS s3,
+    avg(AveBedrms) FILTER (WHERE isfinite(AveBedrms)) AS m4, stddev_pop(AveBedrms) FILTER (WHERE isfinite(AveBedrms)) AS s4,
+    avg(Population) FILTER (WHERE isfinite(Population)) AS m5, stddev_pop(Population) FILTER (WHERE isfinite(Population)) AS s5,
+    avg(AveOccup) FILTER (WHERE isfinite(AveOccup)) AS m6, stddev_pop(AveOccup) FILTER (WHERE isfinite(AveOccup)) AS s6,
+    avg(Latitude) FILTER (WHERE isfinite(Latitude)) AS m7, stddev_pop(Latitude) FILTER (WHERE isfinite(Latitude)) AS s7,
+    avg(Longitude) FILTER (WHERE isfinite(Longitude)) AS m8, stddev_pop(Longitude) FILTER (WHERE isfinite(Longitude)) AS s8,
+    avg(MedHouseVal) FILTER (WHERE isfinite(MedHouseVal)) AS m9, stddev_pop(MedHouseVal) FILTER (WHERE isfinite(MedHouseVal)) AS s9
+  FROM d
+)
+SELECT block_id,
+  CASE WHEN isfinite(MedInc) THEN (MedInc - m1) / CASE WHEN coalesce(s1, 0) = 0 THEN 1 ELSE s1 END END AS MedInc,
+  CASE WHEN isfinite(HouseAge) THEN (HouseAge - m2) / CASE WHEN coalesce(s2, 0) = 0 THEN 1 ELSE s2 END END AS HouseAge,
+  CASE WHEN isfinite(AveRooms) THEN (AveRooms - m3) / CASE WHEN coalesce(s3, 0) = 0 THEN 1 ELSE s3 END END AS AveRooms,
+  CASE WHEN isfinite(AveBedrms) THEN (AveBedrms - m4) / CASE WHEN coalesce(s4, 0) = 0 THEN 1 ELSE s4 END END AS AveBedrms,
+  CASE WHEN isfinite(Population) THEN (Population - m5) / CASE WHEN coalesce(s5, 0) = 0 THEN 1 ELSE s5 END END AS Population,
+  CASE WHEN isfinite(AveOccup) THEN (AveOccup - m6) / CASE WHEN coalesce(s6, 0) = 0 THEN 1 ELSE s6 END END AS AveOccup,
+  CASE WHEN isfinite(Latitude) THEN (Latitude - m7) / CASE WHEN coalesce(s7, 0) = 0 THEN 1 ELSE s7 END END AS Latitude,
+  CASE WHEN isfinite(Longitude) THEN (Longitude - m8) / CASE WHEN coalesce(s8, 0) = 0 THEN 1 ELSE s8 END END AS Longitude,
+  CASE WHEN isfinite(MedHouseVal) THEN (MedHouseVal - m9) / CASE WHEN coalesce(s9, 0) = 0 THEN 1 ELSE s9 END END AS MedHouseVal
+FROM d, s
+"""
+
+UNSTANDARDIZE_SQL = """
+SELECT block_id,
+  CASE WHEN isfinite(MedInc) THEN MedInc END AS MedInc,
+  CASE WHEN isfinite(HouseAge) THEN HouseAge END AS HouseAge,
+  CASE WHEN isfinite(AveRooms) THEN AveRooms END AS AveRooms,
+  CASE WHEN isfinite(AveBedrms) THEN AveBedrms END AS AveBedrms,
+  CASE WHEN isfinite(Population) THEN Population END AS Population,
+  CASE WHEN isfinite(AveOccup) THEN AveOccup END AS AveOccup,
+  CASE WHEN isfinite(Latitude) THEN Latitude END AS Latitude,
+  CASE WHEN isfinite(Longitude) THEN Longitude END AS Longitude,
+  CASE WHEN isfinite(MedHouseVal) THEN MedHouseVal END AS MedHouseVal
+FROM (SELECT DISTINCT * FROM districts)
+"""
+
+TO_FLOAT32_SQL = """
+SELECT block_id,
+       CAST([MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude] AS FLOAT[]) AS features,
+       CAST(MedHouseVal AS FLOAT) AS target
+FROM (SELECT DISTINCT * FROM districts)
+"""
