@@ -24,30 +24,29 @@ def shape(df: DataFrame, name: str) -> DataFrame:
         F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns"))
 
 
+def _long(df: DataFrame, cols: Sequence[str], name: str = "column_name", value: str = "x") -> DataFrame:
+    """One row per (row, column): the generated rows stream straight into the aggregate."""
+    return df.select(F.inline(F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias(value))
+                                        for c in cols])))
+
+
 def profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: counts of NULL, NaN, infinite and finite values, and range, mean and
-    population deviation over finite values.  One aggregation pass over the table."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in cols:
-        x = F.col(c)
-        v = finite_or_null(c)
-        aggs += [
-            F.count_if(x.isNull()).alias(f"{c}__null"),
-            F.count_if(F.isnan(x)).alias(f"{c}__nan"),
-            F.count_if(F.abs(x) == F.lit(INF)).alias(f"{c}__inf"),
-            F.count(v).alias(f"{c}__finite"),
-            F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
-            F.avg(v).alias(f"{c}__mean"), F.stddev_pop(v).alias(f"{c}__sd"),
-        ]
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("__rows").alias("n_rows"),
-                 F.col(f"{c}__null").alias("n_null"), F.col(f"{c}__nan").alias("n_nan"),
-                 F.col(f"{c}__inf").alias("n_inf"), F.col(f"{c}__finite").alias("n_finite"),
-                 F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"),
-                 F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__sd").alias("stddev"))
-        for c in cols
-    ])
-    return df.agg(*aggs).select(F.inline(rows))
+    population deviation over finite values.
+
+    The columns are unpivoted and grouped by name, so one small aggregate
+    (partial on every partition) serves any number of columns.
+    """
+    x = F.col("x")
+    v = F.when(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(INF)), x)
+    return _long(df, cols).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(x.isNull()).alias("n_null"),
+        F.count_if(F.isnan(x)).alias("n_nan"),
+        F.count_if(F.abs(x) == F.lit(INF)).alias("n_inf"),
+        F.count(v).alias("n_finite"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
+        F.avg(v).alias("mean"), F.stddev_pop(v).alias("stddev"))
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[float],
@@ -84,38 +83,42 @@ def value_problems(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
               .select(key, F.inline("_p")))
 
 
-def _pearson(a: str, b: str):
-    """Pearson r over rows where both values are finite; NULL for under two rows or a constant."""
-    x, y = finite_or_null(a), finite_or_null(b)
-    both = F.when(x.isNotNull() & y.isNotNull(), F.lit(1))
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    r = F.when(F.count(both) >= 2, r)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+def _pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], mirror: bool = False) -> DataFrame:
+    """(col_a, col_b, r) per pair over rows where both values are finite.
+
+    Each row emits one (pair, x, y) record per pair; the grouped aggregate
+    keeps partial co-moments per partition, so only one row per pair and
+    partition is shuffled.  The regr_* aggregates skip records where either
+    value is NULL, so every pair keeps its group.  r is NULL under two
+    complete rows or for a constant column.  With ``mirror`` the result also
+    holds (col_b, col_a) for every off-diagonal pair, from the same aggregate.
+    """
+    cols = sorted({c for pair in pairs for c in pair})
+    clean = df.select(*[finite_or_null(c).alias(c) for c in cols])  # each finiteness test once per row
+    recs = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                              F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])
+    long = clean.select(F.inline(recs))
+    both = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.lit(1))
+    r = F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x")))
+    found = long.groupBy("col_a", "col_b").agg(
+        F.when(F.count(both) >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
+    if not mirror:
+        return found
+    out = F.array(F.struct("col_a", "col_b", "r"),
+                  F.when(F.col("col_a") != F.col("col_b"),
+                         F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")))
+    return found.select(F.inline(F.filter(out, lambda e: e.isNotNull())))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(col_a, col_b, r) for every ordered pair, each pair computed once in one aggregation."""
+    """(col_a, col_b, r) for every ordered pair; each unordered pair is computed once."""
     cols = list(cols)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(_pearson(a, b).alias(f"{i}__{cols.index(b)}"))
-    wide = df.agg(*aggs)
-
-    def ref(i, j):
-        return F.col(f"{min(i, j)}__{max(i, j)}")
-
-    rows = F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), ref(i, j).alias("r"))
-        for i, a in enumerate(cols) for j, b in enumerate(cols)
-    ])
-    return wide.select(F.inline(rows))
+    return _pair_correlations(df, [(a, b) for i, a in enumerate(cols) for b in cols[i:]], mirror=True)
 
 
 def target_correlation(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """(column_name, r, rank): features ranked by |r| with the target, NULL r last."""
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), _pearson(c, target).alias("r")) for c in features])
-    table = df.agg(rows.alias("_rows")).select(F.inline("_rows"))
+    table = _pair_correlations(df, [(c, target) for c in features]).select(F.col("col_a").alias("column_name"), "r")
     # One row per feature column, so this window runs over a table of known small size.
     w = Window.orderBy(F.abs("r").desc_nulls_last(), F.col("column_name"))
     return table.withColumn("rank", F.row_number().over(w).cast("int"))
