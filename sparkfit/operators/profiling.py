@@ -100,8 +100,9 @@ def _pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], mirror:
     long = clean.select(F.inline(recs))
     both = F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.lit(1))
     r = F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x")))
-    found = long.groupBy("col_a", "col_b").agg(
-        F.when(F.count(both) >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("r"))
+    # least/greatest skip NULLs, so clamp rounding overshoot only where r exists.
+    clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    found = long.groupBy("col_a", "col_b").agg(F.when(F.count(both) >= 2, clamped).alias("r"))
     if not mirror:
         return found
     out = F.array(F.struct("col_a", "col_b", "r"),
