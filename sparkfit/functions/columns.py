@@ -32,6 +32,13 @@ def seeded_hash(seed, *parts) -> Column:
 
 
 def array_all_finite(arr) -> Column:
-    """True when every element of a numeric array is finite (and not NULL)."""
+    """True when every element of a numeric array is finite and not NULL.
+
+    Built from array_min/array_max (NaN sorts above every number) and
+    array_compact, which run in generated code, unlike a lambda per element.
+    """
     arr = F.col(arr) if isinstance(arr, str) else arr
-    return F.forall(arr, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    no_nulls = F.size(F.array_compact(arr)) == F.size(arr)
+    top, low = F.array_max(arr), F.array_min(arr)
+    bounded = ~F.isnan(top) & (top < F.lit(float("inf"))) & (low > F.lit(float("-inf")))
+    return no_nulls & ((F.size(arr) == 0) | bounded)

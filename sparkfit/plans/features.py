@@ -115,8 +115,15 @@ def _current_version(spark: SparkSession, store_dir: str):
 # ---------------------------------------------------------------- training
 
 def head_training_data(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT):
-    """(train, valid, dictionary): labelled training rows and valid rows of known classes."""
-    table, index = labelled_features(spark, tables_dir, root)
+    """(train, valid, dictionary): labelled training rows and valid rows of known classes.
+
+    The labelled table is written once, so the dictionary, the epoch orders,
+    training and validation all read it instead of repeating the
+    latest-version shuffle over the feature vectors.
+    """
+    table, _ = labelled_features(spark, tables_dir, root)
+    table = write_table(table, new_output_dir(spark, "labelled_features"))
+    index = feature_dictionary(table)
     train = table.where(F.col("split") == "train")
     valid = table.where((F.col("split") == "valid") & F.col("label").isNotNull())
     return train, valid, index
@@ -155,7 +162,7 @@ def train_head(train: DataFrame, valid: DataFrame, index: DataFrame, dim: int, o
     spark = train.sparkSession
     index = write_table(index, os.path.join(out, "class_dictionary"))
     k = index.count()
-    fit = classification.fit_softmax(train, "image_path", k, dim, work_dir=os.path.join(out, "work"), **kw)
+    fit = classification.fit_softmax(train, "image_path", k, dim, **kw)
     write_table(classification.head_table(spark, fit.head, index), os.path.join(out, "head"))
     epochs = classification.epoch_loss(fit.batch_loss_table(spark), by=["epoch"]).orderBy("epoch").collect()
     history = loss_history(valid, fit.snapshots, [r["loss"] for r in epochs])
