@@ -211,3 +211,27 @@ def tensor_shape_counts(decoded: DataFrame) -> DataFrame:
     return (decoded.where(F.col("height").isNotNull())
                    .groupBy(F.array(F.lit(3), F.col("height"), F.col("width")).alias("shape"))
                    .agg(F.count(F.lit(1)).alias("n")))
+
+
+def embed_images(df: DataFrame, backbone, size: tuple[int, int] = (128, 128), batch_size: int = 32,
+                 content_col: str = "content", out_col: str = "features") -> DataFrame:
+    """Decode, resize, tensorize and run ``backbone`` in one stage; only the feature vector
+    leaves the Python worker.  ``backbone`` is a factory returning a batch function from
+    (N, 3, H, W) float32 to (N, F); it is built once per task.  Undecodable files are dropped."""
+    oh, ow = size
+    state = {}
+
+    def compute(part):
+        if "predict" not in state:
+            state["predict"] = backbone()
+        tensors, keep = [], []
+        for im in _decoded(part.column(part.schema.get_field_index(content_col)).to_pylist()):
+            keep.append(im is not None)
+            if im is not None:
+                tensors.append(imaging.to_tensor(imaging.resize_rgb(im, oh, ow)).reshape(3, oh, ow))
+        feats = iter(state["predict"](np.stack(tensors)) if tensors else [])
+        out = [np.asarray(next(feats), dtype=np.float32).ravel() if k else None for k in keep]
+        return {out_col: list_array(out, pa.float32()), "_keep": keep}
+
+    return arrow_map(df, [content_col], [T.StructField(out_col, T.ArrayType(T.FloatType()))], compute,
+                     slice_rows=batch_size)

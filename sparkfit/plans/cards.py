@@ -138,7 +138,8 @@ def card_feature_extraction(spark: SparkSession, tables_dir: str, root: str = DE
                             backbone: inference.BackboneFactory | None = None, backbone_name: str = "projection-stand-in",
                             output_dir: str | None = None) -> DataFrame:
     """Write one feature vector per current decodable image as a feature-store table."""
-    feats = extract_features(spark, tables_dir, root, backbone).select(
+    files = current_image_files(spark, tables_dir, root).select("path", "content")
+    feats = images.embed_images(files, backbone or inference.projection_backbone()).select(
         F.col("path").alias("image_path"), F.current_timestamp().alias("extracted_at"),
         F.lit(backbone_name).alias("backbone"), "features")
     return write_table(feats, output_dir or new_output_dir(spark, "card_features"))
@@ -226,7 +227,8 @@ def card_classifier_training(spark: SparkSession, tables_dir: str, root: str = D
     from sparkfit.plans.features import train_head
 
     out = output_dir or new_output_dir(spark, "card_classifier_training")
-    feats = extract_features(spark, tables_dir, root, backbone).select("path", "split", "class_name", "features")
+    files = current_image_files(spark, tables_dir, root).select("path", "split", "class_name", "content")
+    feats = images.embed_images(files, backbone or inference.projection_backbone())
     feats = write_table(feats, os.path.join(out, "features"))
     train, valid, index = _labelled_image_features(feats)
     return train_head(train, valid, index, dim, out, **kw)
