@@ -45,7 +45,13 @@ def with_position(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence
             .drop("_rid", "_part", "_local", "_offset", "_first"))
 
 
-def _hash_threshold(df: DataFrame, hash_col: str, key: str, k: int, max_exact: int = 10_000):
+def _bucket_counts(candidates: DataFrame, hash_col: str, start: int, length: int):
+    """Rows per hex-digest prefix (characters start+1 .. length), sorted: at most 16^4 rows."""
+    return (candidates.groupBy(F.substring(hash_col, start + 1, length - start).alias("b"))
+            .count().orderBy("b").collect())
+
+
+def _hash_threshold(df: DataFrame, hash_col: str, key: str, k: int, first_counts, max_exact: int = 10_000):
     """The k-th smallest (hash, key) pair, found by narrowing hash prefixes.
 
     Each round counts rows per prefix of the hex digest (at most 16^4 groups),
@@ -55,9 +61,10 @@ def _hash_threshold(df: DataFrame, hash_col: str, key: str, k: int, max_exact: i
     candidates = df.select(hash_col, key)
     prefix_len = 0
     remaining = k
+    counts = first_counts
     for length in (4, 8, 16, 32):
-        counts = (candidates.groupBy(F.substring(hash_col, prefix_len + 1, length - prefix_len).alias("b"))
-                  .count().orderBy("b").collect())
+        if counts is None:
+            counts = _bucket_counts(candidates, hash_col, prefix_len, length)
         running = 0
         for row in counts:
             if running + row["count"] >= remaining:
@@ -67,6 +74,7 @@ def _hash_threshold(df: DataFrame, hash_col: str, key: str, k: int, max_exact: i
         remaining -= running
         candidates = candidates.where(F.substring(hash_col, prefix_len + 1, length - prefix_len) == bucket)
         prefix_len = length
+        counts = None
         if size <= max_exact or length == 32:
             break
     # Bounded by max_exact rows (or by equal digests, i.e. md5 collisions).
@@ -81,14 +89,16 @@ def train_test_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int
 
     Ties in the digest are broken by ``key``.  The result depends only on the
     seed and the keys, never on partitioning.  Finding the cut needs only
-    small aggregates; tagging the rows is a projection with no shuffle.
+    small aggregates (the first one also gives n); tagging the rows is a
+    projection with no shuffle.
     """
     hashed = df.withColumn("_h", seeded_hash(seed, key))
-    n = df.count()
+    first = _bucket_counts(hashed, "_h", 0, 4)
+    n = sum(r["count"] for r in first)
     k = math.ceil(test_size * n)
     if k == 0:
         return hashed.withColumn(split_col, F.lit("train")).drop("_h")
-    h_t, key_t = _hash_threshold(hashed, "_h", key, k)
+    h_t, key_t = _hash_threshold(hashed, "_h", key, k, first)
     is_test = (F.col("_h") < F.lit(h_t)) | ((F.col("_h") == F.lit(h_t)) & (F.col(key) <= F.lit(key_t)))
     return hashed.withColumn(split_col, F.when(is_test, "test").otherwise("train")).drop("_h")
 
