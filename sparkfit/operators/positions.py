@@ -110,9 +110,7 @@ def shuffle_epochs(df: DataFrame, key: str, epochs: Sequence[int], seed: int = 4
     Each epoch orders rows by md5('seed:epoch:key'), so orders differ between
     epochs and never depend on partitioning.
     """
-    spark = df.sparkSession
-    epoch_df = spark.createDataFrame([(int(e),) for e in epochs], "epoch int")
-    keyed = df.select(key).crossJoin(F.broadcast(epoch_df))  # bounded: one row per epoch
+    keyed = df.select(key, F.explode(F.array(*[F.lit(int(e)) for e in epochs])).alias("epoch"))
     keyed = keyed.withColumn("_h", seeded_hash(seed, F.col("epoch"), F.col(key)))
     return with_position(keyed, ["_h", key], group_cols=["epoch"], name=pos_col).drop("_h")
 

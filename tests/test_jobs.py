@@ -132,3 +132,29 @@ def test_head_training_history(spark, small):
     assert list(hist.epoch) == [1, 2, 3, 4, 5]
     assert np.isfinite(hist.train_loss).all() and (hist.train_loss > 0).all()
     assert hist.train_loss.iloc[-1] < hist.train_loss.iloc[0]
+
+
+def test_late_older_rows_never_win(spark, small):
+    """Stream feature rows in three files where older versions arrive last."""
+    raw = table(small, "image_features")
+    raw = raw[raw.features.map(lambda a: a is not None and len(a) == 1280 and bool(np.isfinite(a).all()))]
+    path = raw.image_path.iloc[0]
+    newest = raw[raw.image_path == path].iloc[[0]].copy()
+    older = newest.copy()
+    older["extracted_at"] = older.extracted_at - pd.Timedelta(days=30)
+    older["features"] = [np.zeros(1280, dtype=np.float32)]
+    broken = newest.copy()
+    broken["extracted_at"] = broken.extracted_at + pd.Timedelta(days=1)
+    broken["features"] = [np.full(1280, np.nan, dtype=np.float32)]  # made-up invalid vector
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for i, part in enumerate([raw, older, broken]):
+        part.to_parquet(os.path.join(landing, f"image_features-{i}.parquet"), index=False,
+                        coerce_timestamps="us", allow_truncated_timestamps=True)
+    out = tempfile.mkdtemp(prefix="store-")
+    q = jobs.start_image_feature_stream_upsert(spark, landing, out)
+    q.awaitTermination()
+    store = jobs.publish_feature_store(spark, out).toPandas().set_index("image_path")
+    assert pd.Timestamp(store.loc[path, "extracted_at"]).tz_localize(None) == newest.extracted_at.iloc[0].tz_localize(None)
+    assert not np.allclose(store.loc[path, "features"], 0.0)
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).toPandas()
+    assert (quarantine.image_path == path).any()
