@@ -114,6 +114,13 @@ def _current_version(spark: SparkSession, store_dir: str):
 
 # ---------------------------------------------------------------- training
 
+def materialized_labelled_features(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT):
+    """(table, dictionary) with the labelled table written once to the checkpoint folder."""
+    table, _ = labelled_features(spark, tables_dir, root)
+    table = write_table(table, new_output_dir(spark, "labelled_features"))
+    return table, feature_dictionary(table)
+
+
 def head_training_data(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT):
     """(train, valid, dictionary): labelled training rows and valid rows of known classes.
 
@@ -121,9 +128,7 @@ def head_training_data(spark: SparkSession, tables_dir: str, root: str = DEFAULT
     training and validation all read it instead of repeating the
     latest-version shuffle over the feature vectors.
     """
-    table, _ = labelled_features(spark, tables_dir, root)
-    table = write_table(table, new_output_dir(spark, "labelled_features"))
-    index = feature_dictionary(table)
+    table, index = materialized_labelled_features(spark, tables_dir, root)
     train = table.where(F.col("split") == "train")
     valid = table.where((F.col("split") == "valid") & F.col("label").isNotNull())
     return train, valid, index
@@ -177,6 +182,25 @@ def card_head_training(spark: SparkSession, tables_dir: str, root: str = DEFAULT
     return train_head(train, valid, index, DIM, output_dir or new_output_dir(spark, "card_head_training"), **kw)
 
 
+def head_accuracy(table: DataFrame, head: Head) -> DataFrame:
+    """(split, n, n_correct, accuracy): top-1 accuracy of a head on labelled rows per split."""
+    scored = classification.predict_logits(table.select("split", "label", "features"), head)
+    predicted = (F.array_position("logits", F.array_max("logits")) - 1).cast("int")
+    return (scored.select("split", (predicted == F.col("label")).cast("int").alias("hit"))
+                  .groupBy("split")
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("hit").cast("long").alias("n_correct"))
+                  .withColumn("accuracy", F.col("n_correct") / F.col("n")))
+
+
+def card_head_accuracy(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, **kw) -> DataFrame:
+    """Train the head by mini-batch Adam on stored features, then report its top-1 accuracy
+    on every split (rows of classes outside the training dictionary are left out)."""
+    table, index = materialized_labelled_features(spark, tables_dir, root)
+    train = table.where(F.col("split") == "train")
+    fit = classification.fit_softmax(train, "image_path", index.count(), DIM, **kw)
+    return head_accuracy(table.where(F.col("label").isNotNull()), fit.head)
+
+
 # ---------------------------------------------------------------- scoring with a given head
 
 def rows_for_dictionary(spark: SparkSession, tables_dir: str, index: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:

@@ -56,9 +56,10 @@ def _run(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- districts
 
 def start_districts_stream_dedup(spark: SparkSession, source_dir: str, output_dir: str,
-                                 pattern: str = "districts*.parquet", available_now: bool = True) -> StreamingQuery:
+                                 pattern: str = "districts*.parquet", available_now: bool = True,
+                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each district once; the de-duplication state is keyed by block_id."""
-    stream = read_stream(spark, source_dir, DISTRICT_SCHEMA, pattern)
+    stream = read_stream(spark, source_dir, DISTRICT_SCHEMA, pattern, max_files_per_trigger)
     return _file_sink(stream.dropDuplicates([DISTRICT_KEY]), os.path.join(output_dir, "districts"),
                       os.path.join(output_dir, "_checkpoint"), available_now)
 
@@ -74,9 +75,10 @@ def districts_stream_dedup(spark: SparkSession, source_dir: str, output_dir: str
 def start_house_value_stream_scoring(spark: SparkSession, source_dir: str, output_dir: str,
                                      weights: Mapping[str, float], bias: float,
                                      params: Mapping[str, tuple[float, float]],
-                                     pattern: str = "districts*.parquet", available_now: bool = True) -> StreamingQuery:
+                                     pattern: str = "districts*.parquet", available_now: bool = True,
+                                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Score each newly delivered district once with a standardised linear model."""
-    stream = read_stream(spark, source_dir, DISTRICT_SCHEMA, pattern)
+    stream = read_stream(spark, source_dir, DISTRICT_SCHEMA, pattern, max_files_per_trigger)
     z = scaling.standardize(stream.dropDuplicates([DISTRICT_KEY]).select(DISTRICT_KEY, *DISTRICT_FEATURES), params)
     mean, scale = params[DISTRICT_TARGET]
     pred = regression.linear_prediction([weights[c] for c in DISTRICT_FEATURES], bias, DISTRICT_FEATURES)
@@ -97,9 +99,10 @@ def house_value_stream_scoring(spark: SparkSession, source_dir: str, weights: Ma
 # ---------------------------------------------------------------- images
 
 def start_card_image_stream_ingest(spark: SparkSession, source_dir: str, output_dir: str, root: str = DEFAULT_ROOT,
-                                   pattern: str = "image_files*.parquet", available_now: bool = True) -> StreamingQuery:
+                                   pattern: str = "image_files*.parquet", available_now: bool = True,
+                                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Decode every arriving image file version and append it to the version log."""
-    stream = read_stream(spark, source_dir, IMAGE_FILE_SCHEMA, pattern)
+    stream = read_stream(spark, source_dir, IMAGE_FILE_SCHEMA, pattern, max_files_per_trigger)
     tree = image_files_in_tree(stream, root).select("path", "modificationTime", "split", "class_name", "content")
     decoded = images.decode_images(tree)
     return _file_sink(decoded, os.path.join(output_dir, "versions"), os.path.join(output_dir, "_checkpoint"),
@@ -121,10 +124,12 @@ def publish_images(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def card_image_stream_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                             root: str = DEFAULT_ROOT, pattern: str = "image_files*.parquet") -> DataFrame:
+                             root: str = DEFAULT_ROOT, pattern: str = "image_files*.parquet",
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ingest of the card tree listing; returns the current decoded image table."""
     out = output_dir or new_output_dir(spark, "card_image_ingest")
-    _run(start_card_image_stream_ingest(spark, source_dir, out, root, pattern))
+    _run(start_card_image_stream_ingest(spark, source_dir, out, root, pattern,
+                                        max_files_per_trigger=max_files_per_trigger))
     return publish_images(spark, out)
 
 
@@ -138,9 +143,10 @@ def card_image_ingest(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 
 def start_image_stream_class_counts(spark: SparkSession, source_dir: str, output_dir: str, root: str = DEFAULT_ROOT,
-                                    pattern: str = "image_files*.parquet", available_now: bool = True) -> StreamingQuery:
+                                    pattern: str = "image_files*.parquet", available_now: bool = True,
+                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running count of distinct image paths per (split, class_name); each trigger rewrites the table."""
-    stream = read_stream(spark, source_dir, IMAGE_FILE_SCHEMA, pattern).select("path")
+    stream = read_stream(spark, source_dir, IMAGE_FILE_SCHEMA, pattern, max_files_per_trigger).select("path")
     counts = (image_files_in_tree(stream, root).dropDuplicates(["path"])
               .groupBy("split", "class_name").agg(F.count(F.lit(1)).alias("n")))
     target = os.path.join(output_dir, "counts")
@@ -166,9 +172,10 @@ def image_stream_class_counts(spark: SparkSession, source_dir: str, output_dir:
 
 def start_image_feature_stream_upsert(spark: SparkSession, source_dir: str, output_dir: str,
                                       pattern: str = "image_features*.parquet", dim: int = FEATURE_DIM,
-                                      available_now: bool = True) -> StreamingQuery:
+                                      available_now: bool = True,
+                                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every arriving feature row, tagged with why it is invalid (NULL when valid)."""
-    stream = read_stream(spark, source_dir, IMAGE_FEATURE_SCHEMA, pattern)
+    stream = read_stream(spark, source_dir, IMAGE_FEATURE_SCHEMA, pattern, max_files_per_trigger)
     tagged = stream.withColumn("reason", invalid_reason("features", dim))
     return _file_sink(tagged, os.path.join(output_dir, "log"), os.path.join(output_dir, "_checkpoint"), available_now)
 

@@ -106,3 +106,12 @@ def test_lbfgs_fits_separable_data(spark):
     head = classification.fit_softmax_lbfgs(df, 3)
     loss = classification.cross_entropy(df, head).collect()[0]["loss"]
     assert loss < 0.3
+
+
+def test_head_accuracy_counts_top1_hits(spark):
+    from sparkfit.plans.features import head_accuracy
+
+    rows = [("train", 0, [2.0, 1.0]), ("train", 1, [0.0, 3.0]), ("valid", 0, [0.0, 1.0]), ("valid", 1, [0.5, 4.0])]
+    df = spark.createDataFrame(rows, "split string, label int, features array<double>")
+    got = {r["split"]: (r["n"], r["n_correct"], r["accuracy"]) for r in head_accuracy(df, Head(np.eye(2), np.zeros(2))).collect()}
+    assert got == {"train": (2, 2, 1.0), "valid": (2, 1, 0.5)}

@@ -151,10 +151,34 @@ def test_late_older_rows_never_win(spark, small):
         part.to_parquet(os.path.join(landing, f"image_features-{i}.parquet"), index=False,
                         coerce_timestamps="us", allow_truncated_timestamps=True)
     out = tempfile.mkdtemp(prefix="store-")
-    q = jobs.start_image_feature_stream_upsert(spark, landing, out)
+    q = jobs.start_image_feature_stream_upsert(spark, landing, out, max_files_per_trigger=1)
     q.awaitTermination()
     store = jobs.publish_feature_store(spark, out).toPandas().set_index("image_path")
     assert pd.Timestamp(store.loc[path, "extracted_at"]).tz_localize(None) == newest.extracted_at.iloc[0].tz_localize(None)
     assert not np.allclose(store.loc[path, "features"], 0.0)
     quarantine = spark.read.parquet(os.path.join(out, "quarantine")).toPandas()
     assert (quarantine.image_path == path).any()
+
+
+def test_ingest_keeps_newest_version_even_if_undecodable(spark, small):
+    """A replaced file whose newest bytes are broken has no decoded row; a late older version does not return."""
+    from tests.test_imaging import png_bytes
+
+    files = table(small, "image_files")
+    t0 = files.modificationTime.min()
+    good = png_bytes(np.full((3, 4, 3), 7, dtype=np.uint8), 2)
+    rows = pd.DataFrame({
+        "path": ["/data/cards/train/made up/a.png", "/data/cards/train/made up/a.png",
+                 "/data/cards/train/made up/b.png", "/data/cards/train/made up/b.png"],
+        "modificationTime": [t0 + pd.Timedelta(days=2), t0 + pd.Timedelta(days=1),
+                             t0 + pd.Timedelta(days=1), t0 + pd.Timedelta(days=2)],
+        "content": [b"broken bytes", good, good, good],  # made-up file contents
+    })
+    rows["length"] = rows.content.map(len)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for i in range(len(rows)):  # newest first for a.png, so the older version arrives late
+        rows.iloc[[i]][["path", "modificationTime", "length", "content"]].to_parquet(
+            os.path.join(landing, f"image_files-{i}.parquet"), index=False,
+            coerce_timestamps="us", allow_truncated_timestamps=True)
+    out = jobs.card_image_stream_ingest(spark, landing, max_files_per_trigger=1).toPandas()
+    assert list(out.path) == ["/data/cards/train/made up/b.png"]
