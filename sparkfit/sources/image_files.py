@@ -22,9 +22,16 @@ SPLITS = ("train", "valid", "test")
 
 
 def list_image_files(spark: SparkSession, root: str) -> DataFrame:
-    """List every file under ``root`` with Spark's binary file source (recursively)."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-            .select("path", "modificationTime", "length", "content"))
+    """List every file under ``root`` with Spark's binary file source (recursively).
+
+    The source reports local files as ``file:`` URIs; for a plain local
+    ``root`` the scheme is dropped so paths compare with ``root`` directly.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    path = F.col("path")
+    if "://" not in root and not root.startswith("file:"):
+        path = F.regexp_replace(path, "^file:", "")
+    return files.select(path.alias("path"), "modificationTime", "length", "content")
 
 
 def has_image_extension(path_col: str = "path"):

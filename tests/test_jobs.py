@@ -182,3 +182,34 @@ def test_ingest_keeps_newest_version_even_if_undecodable(spark, small):
             coerce_timestamps="us", allow_truncated_timestamps=True)
     out = jobs.card_image_stream_ingest(spark, landing, max_files_per_trigger=1).toPandas()
     assert list(out.path) == ["/data/cards/train/made up/b.png"]
+
+
+def test_image_tree_on_disk(spark, small):
+    """Write one PNG per embeddings row into a fresh tree and read it back with the binary file source."""
+    from sparkfit.operators import images
+    from sparkfit.sources import image_files as source
+    from tests.test_imaging import png_bytes
+
+    emb = table(small, "embeddings").head(60)
+    root = tempfile.mkdtemp(prefix="image tree ")
+    expected = {}
+    for vec_id, emb_vec in zip(emb.vec_id, emb.embedding):
+        label = int(np.argmax(emb_vec[:4]))
+        split = "train" if vec_id % 10 < 8 else ("valid" if vec_id % 10 == 8 else "test")
+        y, x, c = np.meshgrid(np.arange(8), np.arange(12), np.arange(3), indexing="ij")
+        img = ((7 * vec_id + 13 * y + 29 * x + 53 * c) % 64 + 19 * label).astype(np.uint8)
+        folder = os.path.join(root, split, f"class {label + 5}")
+        os.makedirs(folder, exist_ok=True)
+        path = os.path.join(folder, f"{vec_id:06d}.png")
+        with open(path, "wb") as fh:
+            fh.write(png_bytes(img, 2))
+        expected[path] = (split, f"class {label + 5}", img)
+    files = source.list_image_files(spark, root)
+    splits = source.read_image_splits(files, root).toPandas()
+    assert sorted(splits.path) == sorted(expected)
+    assert all((r.split, r.class_name) == expected[r.path][:2] for r in splits.itertuples())
+    decoded = images.decode_images(source.current_versions(source.image_files_in_tree(files, root))
+                                   .select("path", "content")).toPandas()
+    for r in decoded.itertuples():
+        img = expected[r.path][2]
+        assert r.error is None and (r.height, r.width) == (8, 12) and r.data == img.tobytes()
