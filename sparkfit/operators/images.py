@@ -144,19 +144,38 @@ def images_to_tensors(df: DataFrame) -> DataFrame:
     return arrow_map(df, ["height", "width", "data"], TENSOR_FIELDS, compute, slice_rows=32)
 
 
-def transform_images(df: DataFrame, size: tuple[int, int] = (128, 128), content_col: str = "content") -> DataFrame:
-    """The card transform chain fused into one stage: decode, resize, tensor.
+def resize_step(size: tuple[int, int] = (128, 128)) -> Callable[[np.ndarray], np.ndarray]:
+    """Transform step: antialiased bilinear resize of an (h, w, 3) uint8 image."""
+    return lambda img: imaging.resize_rgb(img, size[0], size[1])
 
-    Undecodable files are dropped; no intermediate image leaves the Python worker.
+
+def tensor_step() -> Callable[[np.ndarray], np.ndarray]:
+    """Transform step: (h, w, 3) uint8 to a (3, h, w) float32 tensor in [0, 1]."""
+    return lambda img: imaging.to_tensor(img).reshape(3, img.shape[0], img.shape[1])
+
+
+def transform_images(df: DataFrame, size: tuple[int, int] = (128, 128), content_col: str = "content",
+                     steps: Sequence[Callable[[np.ndarray], np.ndarray]] | None = None) -> DataFrame:
+    """Decode, then apply transform steps in order, all in one stage (default: resize, tensor).
+
+    Each step maps a NumPy array to a NumPy array; the last result is stored
+    as its shape and flat float values.  Undecodable files are dropped, and
+    no intermediate image leaves the Python worker.
     """
-    oh, ow = size
+    chain = list(steps) if steps is not None else [resize_step(size), tensor_step()]
+
+    def apply(img):
+        for step in chain:
+            img = step(img)
+        return np.asarray(img)
 
     def compute(part):
-        imgs = [None if im is None else imaging.resize_rgb(im, oh, ow)
+        outs = [None if im is None else apply(im)
                 for im in _decoded(part.column(part.schema.get_field_index(content_col)).to_pylist())]
-        cols = _tensor_columns(imgs)
-        cols["_keep"] = [im is not None for im in imgs]
-        return cols
+        return {"shape": [None if o is None else list(o.shape) for o in outs],
+                "values": list_array([None if o is None else o.astype(np.float32).ravel() for o in outs],
+                                     pa.float32()),
+                "_keep": [o is not None for o in outs]}
 
     return arrow_map(df, [content_col], TENSOR_FIELDS, compute, slice_rows=32)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkfit.functions.columns import finite_or_null, is_finite
+from sparkfit.functions.columns import finite_or_null
 
 INF = float("inf")
 
@@ -125,14 +125,6 @@ def target_correlation(df: DataFrame, features: Sequence[str], target: str) -> D
     return table.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def is_usable(cols: Sequence[str]):
-    """Row predicate: every listed column is finite."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & is_finite(c)
-    return cond
-
-
 DISTRICTS_PROFILE_SQL = """
 WITH u AS (
   SELECT * FROM (SELECT row_number() OVER () AS rid, * FROM districts) UNPIVOT INCLUDE NULLS (v FOR column_name IN (MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude, MedHouseVal))

@@ -12,13 +12,14 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sparkfit.operators import classification, features, labels, positions
 from sparkfit.operators.classification import Head
 from sparkfit.sources.image_files import DEFAULT_ROOT
 from sparkfit.sources.tables import load_image_features
-from sparkfit.session import new_output_dir, write_table
+from sparkfit.session import new_output_dir, run_id, write_table
 
 DIM = features.FEATURE_DIM
 
@@ -87,29 +88,32 @@ def image_feature_store_upsert(spark: SparkSession, tables_dir: str, store_dir:
     """Merge the feature rows into the store at ``store_dir`` and return the new store.
 
     Invalid rows go to ``<store_dir>/quarantine`` with a reason.  Each merge
-    writes a new numbered version and records it in ``_current`` only after
-    the write commits, so a failed run leaves the previous version intact and
-    a rerun with the same rows gives the same store.
+    writes a new numbered version and appends its number to ``_commits`` only
+    after the write commits, so a failed run leaves the previous version
+    intact, nothing is ever deleted, and a rerun with the same rows gives the
+    same store.
     """
     store_dir = store_dir or new_output_dir(spark, "feature_store")
     updates = load_image_features(spark, tables_dir)
-    current = _current_version(spark, store_dir)
-    store = spark.read.parquet(os.path.join(store_dir, f"v{current}")) if current is not None else None
+    committed = _current_version(spark, store_dir)
+    store = spark.read.parquet(os.path.join(store_dir, committed[1])) if committed else None
     merged = features.merge_store(store, updates)
-    nxt = 0 if current is None else current + 1
-    out = write_table(merged, os.path.join(store_dir, f"v{nxt}"))
+    nxt = 0 if committed is None else committed[0] + 1
+    folder = f"v{nxt}_{run_id()}"
+    out = write_table(merged, os.path.join(store_dir, folder))
     write_table(features.quarantine_rows(updates), os.path.join(store_dir, "quarantine"), mode="append")
-    spark.createDataFrame([(nxt,)], "version int").coalesce(1).write.mode("overwrite").json(
-        os.path.join(store_dir, "_current"))
+    commit = spark.createDataFrame([(nxt, folder)], "version int, folder string")
+    commit.coalesce(1).write.mode("append").json(os.path.join(store_dir, "_commits"))
     return out
 
 
 def _current_version(spark: SparkSession, store_dir: str):
+    """(version, folder) of the newest committed store version, or None."""
     try:
-        rows = spark.read.json(os.path.join(store_dir, "_current")).collect()
-    except Exception:  # no committed version yet
+        rows = spark.read.json(os.path.join(store_dir, "_commits")).orderBy(F.desc("version")).limit(1).collect()
+    except AnalysisException:  # no committed version yet
         return None
-    return rows[0]["version"] if rows else None
+    return (rows[0]["version"], rows[0]["folder"]) if rows else None
 
 
 # ---------------------------------------------------------------- training

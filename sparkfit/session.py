@@ -35,20 +35,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def run_id() -> str:
+    """A short unique name for one run's output folder."""
+    return uuid.uuid4().hex[:12]
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
-    path = os.path.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(checkpoint_root(spark), "tables", f"{name}-{run_id()}")
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing a reliable checkpoint to shared storage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
+    By default the path must not exist yet: jobs never replace output that an
+    earlier run left behind; each run writes fresh folders or appends.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -28,7 +28,7 @@ from sparkfit.sources.image_files import DEFAULT_ROOT, current_versions, image_f
 from sparkfit.sources.tables import (
     DISTRICT_FEATURES, DISTRICT_KEY, DISTRICT_SCHEMA, DISTRICT_TARGET, IMAGE_FEATURE_SCHEMA, IMAGE_FILE_SCHEMA,
 )
-from sparkfit.session import new_output_dir, write_table
+from sparkfit.session import new_output_dir, run_id, write_table
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema, pattern: str,
@@ -115,12 +115,14 @@ def current_images(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def publish_images(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Write the current image table and the quarantine of undecodable current files."""
+    """Write a snapshot of the current image table and of the quarantine of undecodable
+    current files under ``published/<run>``; earlier snapshots stay untouched."""
+    snap = os.path.join(output_dir, "published", run_id())
     current = current_images(spark, output_dir)
     write_table(current.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason")),
-                os.path.join(output_dir, "quarantine"))
+                os.path.join(snap, "quarantine"))
     good = current.where(F.col("error").isNull()).select("path", "split", "class_name", "height", "width", "data")
-    return write_table(good, os.path.join(output_dir, "images"))
+    return write_table(good, os.path.join(snap, "images"))
 
 
 def card_image_stream_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -151,8 +153,10 @@ def start_image_stream_class_counts(spark: SparkSession, source_dir: str, output
               .groupBy("split", "class_name").agg(F.count(F.lit(1)).alias("n")))
     target = os.path.join(output_dir, "counts")
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Complete mode: each micro-batch carries the whole table.  Appending it with its
+        # batch id keeps earlier output; a replayed batch repeats identical rows.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(target)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", os.path.join(output_dir, "_checkpoint")))
@@ -165,7 +169,15 @@ def image_stream_class_counts(spark: SparkSession, source_dir: str, output_dir:
     """Counts of current image files per split and class after the whole stream."""
     out = output_dir or new_output_dir(spark, "image_stream_class_counts")
     _run(start_image_stream_class_counts(spark, source_dir, out, root, pattern))
-    return spark.read.parquet(os.path.join(out, "counts"))
+    return latest_counts(spark, out)
+
+
+def latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The counts written by the newest micro-batch."""
+    counts = spark.read.parquet(os.path.join(output_dir, "counts"))
+    newest = counts.agg(F.max("batch_id").alias("batch_id"))
+    return (counts.join(F.broadcast(newest), "batch_id")  # one row
+                  .dropDuplicates(["split", "class_name"]).select("split", "class_name", "n"))
 
 
 # ---------------------------------------------------------------- feature store
@@ -181,15 +193,17 @@ def start_image_feature_stream_upsert(spark: SparkSession, source_dir: str, outp
 
 
 def publish_feature_store(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Write the store (newest valid row per path) and the quarantine of invalid rows."""
+    """Write a snapshot of the store (newest valid row per path) and of the quarantine of
+    invalid rows under ``published/<run>``; earlier snapshots stay untouched."""
+    snap = os.path.join(output_dir, "published", run_id())
     log = spark.read.parquet(os.path.join(output_dir, "log"))
     write_table(log.where(F.col("reason").isNotNull())
                    .select("image_path", "extracted_at", "backbone", "reason")
                    .dropDuplicates(["image_path", "extracted_at"]),
-                os.path.join(output_dir, "quarantine"))
+                os.path.join(snap, "quarantine"))
     valid = log.where(F.col("reason").isNull()).select("image_path", "extracted_at", "backbone", "features")
     store = current_versions(valid, key="image_path", version="extracted_at")
-    return write_table(store, os.path.join(output_dir, "store"))
+    return write_table(store, os.path.join(snap, "store"))
 
 
 def image_feature_stream_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None,

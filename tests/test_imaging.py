@@ -109,3 +109,18 @@ def test_tensor_is_channel_first_and_scaled():
     t = imaging.to_tensor(img)
     assert np.allclose(t, [1, 0, 0, 1, 0.2, 0.4])
     assert t.dtype == np.float32
+
+
+def test_transform_steps_apply_in_order(spark):
+    from sparkfit.operators import images
+
+    img = np.arange(2 * 4 * 3, dtype=np.uint8).reshape(2, 4, 3)
+    df = spark.createDataFrame([("a", png_bytes(img, 2)), ("b", b"junk")], "path string, content binary")
+    flip = lambda a: a[:, ::-1]  # a user step: mirror left to right
+    rows = images.transform_images(df, steps=[flip, images.tensor_step()]).collect()
+    assert [r["path"] for r in rows] == ["a"]
+    assert rows[0]["shape"] == [3, 2, 4]
+    expected = (img[:, ::-1].transpose(2, 0, 1).astype(np.float32) / np.float32(255)).ravel()
+    assert np.allclose(rows[0]["values"], expected)
+    default = images.transform_images(df).collect()[0]
+    assert default["shape"] == [3, 128, 128]

@@ -156,7 +156,7 @@ def test_late_older_rows_never_win(spark, small):
     store = jobs.publish_feature_store(spark, out).toPandas().set_index("image_path")
     assert pd.Timestamp(store.loc[path, "extracted_at"]).tz_localize(None) == newest.extracted_at.iloc[0].tz_localize(None)
     assert not np.allclose(store.loc[path, "features"], 0.0)
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).toPandas()
+    quarantine = spark.read.parquet(os.path.join(out, "published", "*", "quarantine")).toPandas()
     assert (quarantine.image_path == path).any()
 
 
