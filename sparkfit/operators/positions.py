@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfit.functions.columns import seeded_hash
+from sparkfit.operators.lookups import join_small
 from sparkfit.session import new_output_dir, write_table
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
@@ -36,11 +37,12 @@ def with_position(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence
                .withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
                .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
     keys = list(group_cols) + ["_part"]
-    # One row per (group, partition): bounded by the partition count times the group count.
+    # One row per (group, partition): the partition count times the group count,
+    # so the offsets are broadcast only after counting them.
     counts = ordered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (ordered.join(F.broadcast(offsets.select(*keys, "_offset", "_first")), keys)
+    return (join_small(ordered, offsets.select(*keys, "_offset", "_first"), keys)
             .withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first")).cast("long"))
             .drop("_rid", "_part", "_local", "_offset", "_first"))
 

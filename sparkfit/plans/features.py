@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkfit.operators import classification, features, labels, positions
 from sparkfit.operators.classification import Head
+from sparkfit.operators.lookups import join_small
 from sparkfit.sources.image_files import DEFAULT_ROOT
 from sparkfit.sources.tables import load_image_features
 from sparkfit.session import new_output_dir, run_id, write_table
@@ -40,9 +41,15 @@ def feature_dictionary(usable: DataFrame) -> DataFrame:
 
 
 def labelled_features(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT):
-    """(table, dictionary): usable rows with split, class and label (NULL for unknown classes)."""
+    """(table, dictionary): usable rows with split, class and label (NULL for unknown classes).
+
+    The usable rows (newest valid vector per image) are written once to the
+    checkpoint folder; the dictionary and the labelled table both read that
+    copy, so the latest-version shuffle over the vectors runs only once.
+    """
     usable = usable_features(spark, tables_dir, root).where(F.col("class_name").isNotNull())
-    index = feature_dictionary(usable)
+    usable = write_table(usable, new_output_dir(spark, "usable_features"))
+    index = write_table(feature_dictionary(usable), new_output_dir(spark, "class_dictionary"))
     table = labels.encode_labels(usable, index).select("image_path", "split", "class_name", "label", "features")
     return table, index
 
@@ -118,21 +125,14 @@ def _current_version(spark: SparkSession, store_dir: str):
 
 # ---------------------------------------------------------------- training
 
-def materialized_labelled_features(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT):
-    """(table, dictionary) with the labelled table written once to the checkpoint folder."""
-    table, _ = labelled_features(spark, tables_dir, root)
-    table = write_table(table, new_output_dir(spark, "labelled_features"))
-    return table, feature_dictionary(table)
-
-
 def head_training_data(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT):
     """(train, valid, dictionary): labelled training rows and valid rows of known classes.
 
-    The labelled table is written once, so the dictionary, the epoch orders,
-    training and validation all read it instead of repeating the
+    The usable rows are written once, so the dictionary, the epoch orders,
+    training and validation all read them instead of repeating the
     latest-version shuffle over the feature vectors.
     """
-    table, index = materialized_labelled_features(spark, tables_dir, root)
+    table, index = labelled_features(spark, tables_dir, root)
     train = table.where(F.col("split") == "train")
     valid = table.where((F.col("split") == "valid") & F.col("label").isNotNull())
     return train, valid, index
@@ -199,7 +199,7 @@ def head_accuracy(table: DataFrame, head: Head) -> DataFrame:
 def card_head_accuracy(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, **kw) -> DataFrame:
     """Train the head by mini-batch Adam on stored features, then report its top-1 accuracy
     on every split (rows of classes outside the training dictionary are left out)."""
-    table, index = materialized_labelled_features(spark, tables_dir, root)
+    table, index = labelled_features(spark, tables_dir, root)
     train = table.where(F.col("split") == "train")
     fit = classification.fit_softmax(train, "image_path", index.count(), DIM, **kw)
     return head_accuracy(table.where(F.col("label").isNotNull()), fit.head)
@@ -210,7 +210,7 @@ def card_head_accuracy(spark: SparkSession, tables_dir: str, root: str = DEFAULT
 def rows_for_dictionary(spark: SparkSession, tables_dir: str, index: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Usable rows whose class is in the given dictionary, with its label."""
     usable = usable_features(spark, tables_dir, root).where(F.col("class_name").isNotNull())
-    return usable.join(F.broadcast(index.select("class_name", "label")), "class_name")
+    return join_small(usable, index.select("class_name", "label"), "class_name")
 
 
 def predict_logits_for_head(spark: SparkSession, tables_dir: str, head: Head, root: str = DEFAULT_ROOT) -> DataFrame:

@@ -115,3 +115,15 @@ def test_head_accuracy_counts_top1_hits(spark):
     df = spark.createDataFrame(rows, "split string, label int, features array<double>")
     got = {r["split"]: (r["n"], r["n_correct"], r["accuracy"]) for r in head_accuracy(df, Head(np.eye(2), np.zeros(2))).collect()}
     assert got == {"train": (2, 2, 1.0), "valid": (2, 1, 0.5)}
+
+
+def test_join_small_broadcasts_only_counted_small_sides(spark):
+    from sparkfit.operators.lookups import join_small
+
+    big = spark.range(0, 50).withColumn("k", (F.col("id") % 7).cast("int"))
+    side = spark.range(0, 5).select(F.col("id").cast("int").alias("k"), (F.col("id") * 10).alias("v"))
+    small_plan = join_small(big, side, "k", "left")
+    large_plan = join_small(big, side, "k", "left", max_rows=4)
+    assert "BroadcastHashJoin" in small_plan._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, small_plan.collect())) == sorted(map(tuple, large_plan.collect()))
+    assert small_plan.where(F.col("v").isNull()).count() == 14  # keys 5 and 6 have no match
