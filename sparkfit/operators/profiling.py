@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkfit.functions.columns import finite_or_null
+from sparkfit.functions.columns import finite_or_null, is_finite
 
 INF = float("inf")
 
@@ -64,6 +64,49 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence
     return df.agg(*aggs).select(F.inline(rows))
 
 
+def quartile_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5,
+                    accuracy: int = 10_000) -> dict[str, tuple[float, float, float, float] | None]:
+    """{column: (q1, q3, lower, upper)} with fences q1 - k*IQR and q3 + k*IQR.
+
+    One aggregation merges a quantile sketch per column across partitions;
+    only two numbers per column reach the driver.  None for a column with no
+    finite value.
+    """
+    aggs = [F.percentile_approx(finite_or_null(c), [0.25, 0.75], accuracy).alias(c) for c in cols]
+    row = df.agg(*aggs).collect()[0]
+    out = {}
+    for c in cols:
+        q = row[c]
+        if q is None:
+            out[c] = None
+        else:
+            q1, q3 = float(q[0]), float(q[1])
+            out[c] = (q1, q3, q1 - k * (q3 - q1), q3 + k * (q3 - q1))
+    return out
+
+
+def iqr_outliers(df: DataFrame, key: str, cols: Sequence[str], k: float = 1.5,
+                 accuracy: int = 10_000) -> DataFrame:
+    """(key, column_name, value, q1, q3, lower, upper): one row per value beyond a fence.
+
+    The fences enter as literals, so flagging is one narrow pass over the
+    rows with no join; NULL, NaN and infinite values are never flagged (the
+    validation job lists those).
+    """
+    fences = quartile_fences(df, cols, k, accuracy)
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(f[0]).alias("q1"),
+                 F.lit(f[1]).alias("q3"), F.lit(f[2]).alias("lower"), F.lit(f[3]).alias("upper"))
+        for c, f in fences.items() if f is not None
+    ])
+    if not any(f is not None for f in fences.values()):
+        return df.select(F.col(key), *[F.lit(None).cast(t).alias(n) for n, t in (
+            ("column_name", "string"), ("value", "double"), ("q1", "double"), ("q3", "double"),
+            ("lower", "double"), ("upper", "double"))]).where(F.lit(False))
+    beyond = is_finite("value") & ((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
+    return df.select(F.col(key), F.inline(rows)).where(beyond)
+
+
 def distinct_estimate(df: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
     """Exact row count and a HyperLogLog++ estimate of distinct keys, in one pass."""
     return df.agg(F.count(F.lit(1)).alias("n_rows"),

@@ -151,3 +151,14 @@ def mean_squared_error(df: DataFrame, prediction: str = "prediction", target: st
     """One row: n and the mean of (prediction - target)^2."""
     return df.agg(F.count(F.lit(1)).alias("n"),
                   F.avg(F.pow(F.col(prediction) - F.col(target), 2)).alias("mse"))
+
+
+def error_by_group(df: DataFrame, keys: Sequence[str], offset: str = "offset") -> DataFrame:
+    """(keys..., n, mean_offset, mae, rmse) per group of prediction offsets.
+
+    Count and sums combine map-side before the shuffle, so a group holding
+    most rows still costs one partial row per partition.
+    """
+    o = F.col(offset)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(o).alias("mean_offset"),
+                                 F.avg(F.abs(o)).alias("mae"), F.sqrt(F.avg(o * o)).alias("rmse"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfit.operators import positions, profiling, regression, scaling
@@ -69,6 +69,14 @@ def districts_approx_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return profiling.approx_quantiles(distinct_districts(spark, tables_dir), DISTRICT_NUMERIC, probs)
 
 
+def districts_outliers(spark: SparkSession, tables_dir: str, k: float = 1.5) -> DataFrame:
+    """Values of distinct districts beyond the quartile fences q1 - 1.5 IQR and q3 + 1.5 IQR.
+
+    One row per (block_id, column) flagged for review, with the fences used.
+    """
+    return profiling.iqr_outliers(distinct_districts(spark, tables_dir), KEY, DISTRICT_NUMERIC, k)
+
+
 def districts_distinct_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored row count and a HyperLogLog estimate of distinct districts."""
     return profiling.distinct_estimate(load_districts(spark, tables_dir), KEY)
@@ -137,14 +145,18 @@ def train_test_split(spark: SparkSession, tables_dir: str, test_size: float = 0.
 
 
 def prepared_districts(spark: SparkSession, tables_dir: str, fit_scaler_on: str = "all",
-                       test_size: float = 0.2, seed: int = 42, output_dir: str | None = None):
+                       test_size: float = 0.2, seed: int = 42, output_dir: str | None = None,
+                       extra_columns: Mapping[str, Column] | None = None):
     """Usable districts tagged train/test and standardised; returns (table, scaler params, stats).
 
     The tagged rows are written once so the statistics pass, the moments pass
     and the scoring pass all read the same rows without recomputing the split.
+    ``extra_columns`` are computed from the raw values and kept unscaled.
     """
     out = output_dir or new_output_dir(spark, "prepared_districts")
     usable = usable_districts(spark, tables_dir)
+    for name, expr in (extra_columns or {}).items():
+        usable = usable.withColumn(name, expr)
     split = positions.train_test_split(usable, KEY, test_size, seed)
     split = write_table(split, os.path.join(out, "split"))
     basis = split if fit_scaler_on == "all" else split.where(F.col("split") == "train")
@@ -262,6 +274,29 @@ def house_value_regression_train_scaled(spark: SparkSession, tables_dir: str, ou
     return house_value_regression(spark, tables_dir, fit_scaler_on="train", output_dir=output_dir)
 
 
+def house_value_residuals_by_region(spark: SparkSession, tables_dir: str, cell_degrees: float = 1.0,
+                                    output_dir: str | None = None) -> DataFrame:
+    """Held-out error of the Adam regression per latitude/longitude grid cell.
+
+    Cells are ``cell_degrees`` wide, named by their south-west corner, and
+    computed from raw coordinates before scaling.  Offsets are predicted minus
+    actual in original units; n, mean offset, mean absolute and root mean
+    squared offset show where the linear model fails.
+    """
+    out = output_dir or new_output_dir(spark, "house_value_residuals_by_region")
+    size = F.lit(float(cell_degrees))
+    cells = {"lat_cell": F.floor(F.col("Latitude") / size) * size,
+             "lon_cell": F.floor(F.col("Longitude") / size) * size}
+    table, params, _ = prepared_districts(spark, tables_dir, output_dir=os.path.join(out, "prep"),
+                                          extra_columns=cells)
+    fit = regression.fit_linear(table.where(F.col("split") == "train"), DISTRICT_FEATURES, TARGET)
+    mean, scale = params[TARGET]
+    pred = regression.linear_prediction(fit.weights, fit.bias, DISTRICT_FEATURES) * F.lit(scale) + F.lit(mean)
+    actual = F.col(TARGET) * F.lit(scale) + F.lit(mean)
+    test = table.where(F.col("split") == "test").select("lat_cell", "lon_cell", (pred - actual).alias("offset"))
+    return regression.error_by_group(test, ["lat_cell", "lon_cell"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 DISTRICTS_DEDUP_SQL = "SELECT DISTINCT * FROM districts"

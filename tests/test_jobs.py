@@ -213,3 +213,34 @@ def test_image_tree_on_disk(spark, small):
     for r in decoded.itertuples():
         img = expected[r.path][2]
         assert r.error is None and (r.height, r.width) == (8, 12) and r.data == img.tobytes()
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_outliers_match_pandas(spark, request, which):
+    folder = request.getfixturevalue(which)
+    d = table(folder, "districts").drop_duplicates("block_id")
+    expected = set()
+    for c in NUMERIC:
+        v = d[c][np.isfinite(d[c])]
+        q1, q3 = np.quantile(v, [0.25, 0.75], method="inverted_cdf")
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        expected |= {(k, c) for k in d.block_id[np.isfinite(d[c]) & ((d[c] < lo) | (d[c] > hi))]}
+    got = {(r["block_id"], r["column_name"]) for r in tabular.districts_outliers(spark, folder).collect()}
+    assert got == expected
+
+
+def test_residuals_by_region_match_predictions(spark, odd):
+    out = tempfile.mkdtemp(prefix="residuals-")
+    got = tabular.house_value_residuals_by_region(spark, odd, output_dir=os.path.join(out, "cells")).toPandas()
+    preds = tabular.house_value_regression(spark, odd, output_dir=os.path.join(out, "job")).toPandas()
+    d = table(odd, "districts").drop_duplicates("block_id")[["block_id", "Latitude", "Longitude"]]
+    p = preds.merge(d, on="block_id")
+    p["lat_cell"], p["lon_cell"] = np.floor(p.Latitude), np.floor(p.Longitude)
+    exp = p.groupby(["lat_cell", "lon_cell"]).offset.agg(
+        n="size", mean_offset="mean", mae=lambda o: o.abs().mean(), rmse=lambda o: np.sqrt((o * o).mean())
+    ).reset_index()
+    m = exp.merge(got, on=["lat_cell", "lon_cell"], suffixes=("_e", ""))
+    assert len(m) == len(exp) == len(got) and got.n.sum() == len(preds)
+    assert (m.n_e == m.n).all()
+    for c in ("mean_offset", "mae", "rmse"):
+        assert np.allclose(m[f"{c}_e"], m[c], rtol=1e-7, atol=1e-9)

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,22 @@ def test_quantiles_are_elements_in_order(spark):
     assert [r["value"] for r in rows] == sorted(r["value"] for r in rows)
     for r in rows:
         assert abs(r["value"] - r["q"] * 1000) <= 10
+
+
+def test_iqr_outliers_match_brute_force(spark):
+    # Small hand-made column with NULL, NaN and infinities that must never be flagged.
+    vals = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 100.0, -50.0, None, float("nan"), float("inf"), float("-inf")]
+    df = spark.createDataFrame([(i, v, 5.0) for i, v in enumerate(vals)], "k long, a double, c double")
+    got = {r["k"]: r for r in profiling.iqr_outliers(df, "k", ["a", "c"]).collect()}
+    finite = np.array([v for v in vals if v is not None and np.isfinite(v)])
+    q1, q3 = np.quantile(finite, [0.25, 0.75], method="inverted_cdf")
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    expected = {i for i, v in enumerate(vals) if v is not None and np.isfinite(v) and (v < lo or v > hi)}
+    assert set(got) == expected == {8, 9}
+    assert all(r["column_name"] == "a" and r["q1"] == q1 and r["q3"] == q3 for r in got.values())
+
+
+def test_iqr_outliers_without_finite_values(spark):
+    df = spark.createDataFrame([(1, None), (2, float("nan"))], "k long, a double")
+    out = profiling.iqr_outliers(df, "k", ["a"])
+    assert out.columns == ["k", "column_name", "value", "q1", "q3", "lower", "upper"] and out.count() == 0
