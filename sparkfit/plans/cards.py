@@ -13,13 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkfit.operators import images, inference, labels, positions
+from sparkfit.operators import features, images, inference, labels, positions
 from sparkfit.sources.image_files import (
     DEFAULT_ROOT, SPLITS, class_folder_files, current_versions, has_image_extension, image_files_in_tree,
     with_split_and_class,
 )
 from sparkfit.sources import image_files as image_source
-from sparkfit.sources.tables import load_image_files
+from sparkfit.sources.tables import load_image_features, load_image_files
 from sparkfit.session import new_output_dir, write_table
 
 FILE_COLS = ["path", "modificationTime", "length", "content"]
@@ -145,6 +145,20 @@ def card_feature_extraction(spark: SparkSession, tables_dir: str, root: str = DE
     return write_table(feats, output_dir or new_output_dir(spark, "card_features"))
 
 
+def image_feature_drift(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT,
+                        backbone: inference.BackboneFactory | None = None) -> DataFrame:
+    """Per class: the mean feature vector of a fresh extraction over the current images against
+    the mean of the stored vectors (newest valid one per image).
+
+    A large distance or low cosine for every class means the backbone has
+    changed, so stored and fresh vectors must not be mixed in one training set.
+    """
+    stored = features.latest_usable(load_image_features(spark, tables_dir), root=root)
+    files = current_image_files(spark, tables_dir, root).select("path", "class_name", "content")
+    fresh = images.embed_images(files, backbone or inference.projection_backbone()).select("class_name", "features")
+    return features.mean_vector_drift(stored, fresh)
+
+
 def tensor_shape_counts(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """(shape, n): decodable images per tensor shape [3, height, width]."""
     files = current_image_files(spark, tables_dir, root).select("path", "content")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkfit.operators import classification, labels, positions
+from sparkfit.operators import classification, features, labels, positions
 from sparkfit.operators.classification import Head
 from sparkfit.sources import image_files
 
@@ -127,3 +127,26 @@ def test_join_small_broadcasts_only_counted_small_sides(spark):
     assert "BroadcastHashJoin" in small_plan._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, small_plan.collect())) == sorted(map(tuple, large_plan.collect()))
     assert small_plan.where(F.col("v").isNull()).count() == 14  # keys 5 and 6 have no match
+
+
+def test_mean_vector_drift_matches_numpy(spark):
+    rng = np.random.default_rng(3)
+    schema = "class_name string, features array<float>"
+    # Made-up vectors: class "a" in both runs, "b" in the stored run only, "c" with
+    # a different vector length in the fresh run, and a row without a class.
+    stored = [("a", rng.normal(size=4).astype(np.float32).tolist()) for _ in range(7)]
+    stored += [("b", [1.0, 2.0, 3.0, 4.0]), ("c", [0.0, 0.0, 0.0, 1.0]), (None, [9.0, 9.0, 9.0, 9.0])]
+    fresh = [("a", rng.normal(loc=0.5, size=4).astype(np.float32).tolist()) for _ in range(5)]
+    fresh += [("c", [1.0, 1.0])]
+    got = {r["class_name"]: r for r in features.mean_vector_drift(
+        spark.createDataFrame(stored, schema), spark.createDataFrame(fresh, schema)).collect()}
+    assert set(got) == {"a", "b", "c"}
+    ma = np.mean([np.array(v, dtype=np.float64) for c, v in stored if c == "a"], axis=0)
+    mb = np.mean([np.array(v, dtype=np.float64) for c, v in fresh if c == "a"], axis=0)
+    a = got["a"]
+    assert (a["n_stored"], a["n_current"]) == (7, 5)
+    assert a["distance"] == pytest.approx(np.linalg.norm(ma - mb), rel=1e-9)
+    assert a["cosine"] == pytest.approx(ma @ mb / (np.linalg.norm(ma) * np.linalg.norm(mb)), rel=1e-9)
+    assert a["max_shift"] == pytest.approx(np.abs(ma - mb).max(), rel=1e-9)
+    assert (got["b"]["n_stored"], got["b"]["n_current"], got["b"]["distance"]) == (1, 0, None)
+    assert (got["c"]["n_current"], got["c"]["distance"], got["c"]["cosine"]) == (1, None, None)

@@ -244,3 +244,20 @@ def test_residuals_by_region_match_predictions(spark, odd):
     assert (m.n_e == m.n).all()
     for c in ("mean_offset", "mae", "rmse"):
         assert np.allclose(m[f"{c}_e"], m[c], rtol=1e-7, atol=1e-9)
+
+
+def test_feature_drift_counts_and_stored_means(spark, odd):
+    f = table(odd, "image_features").sort_values("extracted_at").drop_duplicates("image_path", keep="last")
+    ok = f.features.map(lambda v: v is not None and len(v) == 1280 and bool(np.isfinite(np.asarray(v, float)).all()))
+    parts = f.image_path.str.slice(len("/data/cards/")).str.split("/")
+    f = f[ok & f.image_path.str.startswith("/data/cards/") & (parts.str.len() >= 3)].copy()
+    f["class_name"] = f.image_path.str.slice(len("/data/cards/")).str.split("/").str[1]
+    n_stored = f.groupby("class_name").size()
+    files = image_rows(odd)
+    got = cards.image_feature_drift(spark, odd).toPandas().set_index("class_name")
+    assert set(got.index) == set(n_stored.index) | set(files.class_name)
+    assert (got.n_stored.reindex(n_stored.index) == n_stored).all()
+    assert (got.n_stored.drop(n_stored.index) == 0).all()
+    assert (got.n_current <= files.groupby("class_name").size().reindex(got.index, fill_value=0)).all()
+    both = got[(got.n_stored > 0) & (got.n_current > 0)]
+    assert both.distance.notna().all() and ((both.cosine >= -1 - 1e-9) & (both.cosine <= 1 + 1e-9)).all()
