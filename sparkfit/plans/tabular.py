@@ -390,3 +390,32 @@ SELECT block_id,
        CAST(MedHouseVal AS FLOAT) AS target
 FROM (SELECT DISTINCT * FROM districts)
 """
+
+# Quartiles are the values at rank ceil(q * n) among the finite values of each column
+# (the inverted empirical distribution, which the quantile sketch returns exactly below
+# 10,000 rows); fences lie 1.5 interquartile ranges beyond them.
+DISTRICTS_OUTLIERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM districts),
+long AS (
+    SELECT block_id, column_name, value
+    FROM (UNPIVOT d ON MedInc, HouseAge, AveRooms, AveBedrms, Population, AveOccup, Latitude, Longitude, MedHouseVal
+          INTO NAME column_name VALUE value)
+    WHERE isfinite(value)
+),
+ranked AS (
+    SELECT column_name, value,
+           row_number() OVER (PARTITION BY column_name ORDER BY value) AS rn,
+           count(*) OVER (PARTITION BY column_name) AS n
+    FROM long
+),
+q AS (
+    SELECT column_name,
+           min(value) FILTER (WHERE rn >= ceil(0.25 * n)) AS q1,
+           min(value) FILTER (WHERE rn >= ceil(0.75 * n)) AS q3
+    FROM ranked GROUP BY column_name
+),
+f AS (SELECT column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT l.block_id, l.column_name, l.value, f.q1, f.q3, f.lower, f.upper
+FROM long l JOIN f USING (column_name)
+WHERE l.value < f.lower OR l.value > f.upper
+"""
