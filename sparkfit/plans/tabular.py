@@ -73,8 +73,11 @@ def districts_outliers(spark: SparkSession, tables_dir: str, k: float = 1.5) ->
     """Values of distinct districts beyond the quartile fences q1 - 1.5 IQR and q3 + 1.5 IQR.
 
     One row per (block_id, column) flagged for review, with the fences used.
+    The distinct rows are written once, so the quartile pass and the flagging
+    pass share one de-duplication shuffle.
     """
-    return profiling.iqr_outliers(distinct_districts(spark, tables_dir), KEY, DISTRICT_NUMERIC, k)
+    distinct = write_table(distinct_districts(spark, tables_dir), new_output_dir(spark, "distinct_districts"))
+    return profiling.iqr_outliers(distinct, KEY, DISTRICT_NUMERIC, k)
 
 
 def districts_distinct_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
