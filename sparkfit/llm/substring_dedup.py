@@ -166,7 +166,7 @@ def merge_sketches(rows: pd.DataFrame) -> pd.DataFrame:
     cells = [unpack_sorted(c, np.uint32) for c in rows["cells"]]
     each, counts = np.unique(np.concatenate(cells), return_counts=True)
     twice = each[counts > 1]
-    common = [np.intersect1d(c, twice) for c in cells]
+    common = [np.unique(c[among(c, twice) >= 0]) for c in cells]
     out = pd.DataFrame({"block": rows["block"], "segment": rows["segment"], "cells": [pack_sorted(c) if len(c) else None for c in common]})
     return out[out["cells"].notna()]
 
