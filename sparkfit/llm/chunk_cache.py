@@ -1,10 +1,8 @@
-"""Encode texts word by word through a cache, with exactly the ids of whole-text encoding.
+"""Encode texts stretch by stretch through a cache, with exactly the ids of whole-text encoding.
 
-Byte-level BPE vocabularies first cut a text into pieces by a pattern in which a
-space can only begin a piece and letters end one before anything but a letter.
-So a text may be cut at a space that follows a character other than white
-space, and between a letter and an ASCII character that is none, and each
-distinct stretch needs encoding only once.
+Byte-level BPE vocabularies first cut a text into pieces by a pattern in which
+letters always end a piece before an ASCII character that is none.  So a text
+may be cut there, and each distinct stretch needs encoding only once.
 """
 
 from __future__ import annotations
@@ -12,9 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-SPACE_AFTER_SPACE = re.compile(r"\s ")
 AFTER_LETTER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ɏ])(?=[\x00-\x40\x5b-\x60\x7b-\x7f])")
-CACHED_STRETCHES = 500_000
+CACHED_STRETCHES = 1_000_000
 CACHED_LENGTH = 64
 
 
@@ -23,35 +20,17 @@ class ChunkCache:
 
     def __init__(self, encode_many: Callable[[Sequence[str]], list[bytes]]):
         self.encode_many = encode_many
-        self.after_space: dict[str, bytes] = {}
-        self.stretches: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of every text.  Texts with white space before a space are only cut after letters."""
-        for known in (self.after_space, self.stretches):
-            if len(known) > CACHED_STRETCHES:
-                known.clear()
-        split = [None if SPACE_AFTER_SPACE.search(t) else t.split(" ") for t in texts]
-        known = self.after_space
-        wanted = list({part for parts in split if parts for part in parts[1:]}.difference(known))
-        whole = [t if parts is None else parts[0] for t, parts in zip(texts, split, strict=True)]
-        encoded = self._cut([" " + part for part in wanted] + whole)
-        known.update(zip(wanted, encoded, strict=False))
-        out = [first if parts is None else first + b"".join(map(known.__getitem__, parts[1:]))
-               for first, parts in zip(encoded[len(wanted):], split, strict=True)]
-        for part in wanted:
-            if len(part) > CACHED_LENGTH:
-                del known[part]
-        return out
-
-    def _cut(self, texts: Sequence[str]) -> list[bytes]:
-        """Encode stretches by the parts between a letter and what follows it."""
-        known = self.stretches
+        """The ids of every text."""
+        if len(self.known) > CACHED_STRETCHES:
+            self.known.clear()
         split = [AFTER_LETTER.split(t) for t in texts]
-        wanted = list({part for parts in split for part in parts}.difference(known))
-        known.update(zip(wanted, self.encode_many(wanted), strict=True))
-        out = [b"".join(map(known.__getitem__, parts)) for parts in split]
+        wanted = list(set().union(*split).difference(self.known))
+        self.known.update(zip(wanted, self.encode_many(wanted), strict=True))
+        out = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
         for part in wanted:
             if len(part) > CACHED_LENGTH:
-                del known[part]
+                del self.known[part]
         return out
