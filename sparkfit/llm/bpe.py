@@ -12,7 +12,8 @@ from __future__ import annotations
 import base64
 import functools
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 
 NEVER = 1 << 62
 REMEMBERED_PAIRS = 2_000_000
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 1000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -115,6 +116,30 @@ class PrefixEncoder:
         whole = self.token_of.get(piece)
         return [whole] if whole is not None else self.tokens(self.extend([], piece))
 
+    def encode_many(self, texts: Sequence[str]) -> list[bytes]:
+        """Ids of many short texts, as little-endian 32-bit integers.
+
+        Takes the distinct pieces in order, so that each one continues from the
+        prefix it shares with the one before.
+        """
+        split = [PIECES.findall(t) for t in texts]
+        encoded, last, before = {}, [], b""
+        for piece in sorted(set().union(*split)):
+            data = piece.encode()
+            whole = self.token_of.get(data)
+            if whole is None:
+                same = 0
+                for a, b in zip(before, data, strict=False):
+                    if a != b:
+                        break
+                    same += 1
+                del last[same:]
+                before = data
+                encoded[piece] = array("I", self.tokens(self.extend(last, data))).tobytes()
+            else:
+                encoded[piece] = array("I", [whole]).tobytes()
+        return [b"".join(map(encoded.__getitem__, pieces)) for pieces in split]
+
     def encode(self, text: str) -> list[int]:
         """Ids of a text, without special tokens."""
         return [token for piece in PIECES.findall(text) for token in self.encode_piece(piece.encode())]
@@ -180,7 +205,7 @@ class EncodedText:
 def encoder_for(path: str) -> tuple[PrefixEncoder, ChunkCache]:
     """The encoder of a vocabulary file and its cache, built once per Python worker."""
     encoder = PrefixEncoder(load_ranks(path))
-    return encoder, ChunkCache(lambda texts: [np.array(encoder.encode(t), "<u4").tobytes() for t in texts])
+    return encoder, ChunkCache(encoder.encode_many)
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

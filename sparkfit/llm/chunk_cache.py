@@ -10,8 +10,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-AFTER_LETTER = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ɏ])(?=[\x00-\x40\x5b-\x60\x7b-\x7f])")
-CACHED_STRETCHES = 1_000_000
+LETTER, OTHER, UNSURE = "A-Za-zÀ-ÖØ-öø-ɏ", "^A-Za-zÀ-ÖØ-öø-ɏ", "^\\x00-\\x7fÀ-ÖØ-öø-ɏ"
+#: Anything up to letters and these letters; where a character follows that may be a further letter, it goes on.
+STRETCH = re.compile(f"[{OTHER}]*(?:[{LETTER}]+[{UNSURE}][{OTHER}]*)*[{LETTER}]*")
+CACHED_STRETCHES = 700_000
 CACHED_LENGTH = 64
 
 
@@ -26,7 +28,7 @@ class ChunkCache:
         """The ids of every text."""
         if len(self.known) > CACHED_STRETCHES:
             self.known.clear()
-        split = [AFTER_LETTER.split(t) for t in texts]
+        split = [STRETCH.findall(t) for t in texts]
         wanted = list(set().union(*split).difference(self.known))
         self.known.update(zip(wanted, self.encode_many(wanted), strict=True))
         out = [b"".join(map(self.known.__getitem__, parts)) for parts in split]
