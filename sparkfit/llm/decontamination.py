@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkfit.llm.names import free_prefix
 from sparkfit.llm.words import NOT_ALPHANUMERIC, Words, as_bytes, chunks, split_words, window_hashes, window_starts
 
 WINDOW_WORDS = 13
@@ -165,19 +166,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, kind = int(size // block_bytes) + 1, benchmark.schema["item_id"].dataType.simpleString()
     docs, found = docs.drop("contamination"), []
-    marked = docs
+    marked, own = docs, free_prefix(docs, "_overlap")
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").collect()
         groups = item_windows([(r["text"] or "").encode() for r in rows], window_words)
         choose_prefixes(groups, docs, text_column)
-        found.append(f"_found_{block}")
+        found.append(f"{own}_in_{block}")
         marked = marked.withColumn(found[-1], find_windows(groups, [r["item_id"] for r in rows], F.col(text_column), kind))
     spans = F.concat(*[F.arrays_zip(F.col(c)["begins"].alias("begin"), F.col(c)["ends"].alias("end"), F.col(c)["items"].alias("item")) for c in found])
-    marked = marked.withColumn("_n", F.col(found[0])["n_words"]).withColumn("_spans", F.array_sort(spans)).drop(*found)
-    hit = F.expr("""aggregate(_spans, struct(0L as n, 0L as upto), (hit, s) -> struct(
+    marked = marked.withColumns({f"{own}_n": F.col(found[0])["n_words"], f"{own}_spans": F.array_sort(spans)}).drop(*found)
+    hit = F.expr(f"""aggregate({own}_spans, struct(0L as n, 0L as upto), (hit, s) -> struct(
         hit.n + greatest(0L, s.end - greatest(s.begin, hit.upto)) as n, greatest(hit.upto, s.end) as upto)).n""")
-    marked = marked.withColumn("_hit", hit)
+    marked = marked.withColumn(f"{own}_hit", hit)
+    n_words, spans, n_hit = (F.col(f"{own}_{c}") for c in ("n", "spans", "hit"))
     return marked.withColumn("contamination", F.struct(
-        F.col("_n").alias("n_words"), F.col("_spans").alias("spans"), F.array_distinct("_spans.item").alias("items"),
-        F.col("_hit").alias("n_hit"), ((F.col("_hit") > 0) & (F.col("_hit") * 100 >= F.col("_n") * min_percent)).alias("contaminated"),
-    )).drop("_n", "_spans", "_hit")
+        n_words.alias("n_words"), spans.alias("spans"), F.array_distinct(spans["item"]).alias("items"), n_hit.alias("n_hit"),
+        ((n_hit > 0) & (n_hit * 100 >= n_words * min_percent)).alias("contaminated"),
+    )).drop(f"{own}_n", f"{own}_spans", f"{own}_hit")

@@ -32,6 +32,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkfit.llm.names import free_prefix
 from sparkfit.llm.shared_files import locate
 from sparkfit.llm.words import Words, as_bytes, chunks, covered, mix, split_words, window_hashes, window_starts
 from sparkfit.session import new_output_dir, write_table
@@ -67,12 +68,12 @@ def unpack_sorted(data: bytes, kind: type) -> np.ndarray:
     return np.cumsum(unpack(data, kind), dtype=kind)
 
 
-def with_blocks(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add ``_block``, the same for rows that stand together in a file each time the table is read.
+def with_blocks(docs: DataFrame, name: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add the column ``name``, a block number that is the same for rows that stand together in a file each time the table is read.
 
     A table that isn't read straight from files is written to shared storage first.
     """
-    block = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / block_rows)).alias("_block")
+    block = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / block_rows)).alias(name)
     try:
         return docs.select("*", block)
     except AnalysisException:
@@ -117,7 +118,7 @@ def cells_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, list[bytes]]]:
-    """(block, ids, texts) runs of the rows (_block, id, text)."""
+    """(block, ids, texts) runs of the rows (block, id, text)."""
     for batch in batches:
         blocks = batch.column(0).to_numpy()
         ids = batch.column(1).fill_null(NO_ID).to_numpy(zero_copy_only=False)
@@ -250,8 +251,8 @@ def keep_words(words: Words, text: int, removed: np.ndarray) -> bytes:
     return b"".join(words.data[starts[i]:starts[j]] for i, j in zip(change[0::2], change[1::2], strict=True))
 
 
-def remove_repeats(first_uri: str, text_at: int) -> Callable:
-    """Third pass: rewrite texts; adds the numbers of words and of removed words.  Rows are (_block, _id, _text, ...)."""
+def remove_repeats(first_uri: str, text_at: int, own: str) -> Callable:
+    """Third pass: rewrite texts; adds the numbers of words and of removed words.  Rows are (block, id, text, ...)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, known, found = BlockTable(first_uri), None, (np.empty(0, np.uint64), np.empty(0, np.int64))
         for batch in batches:
@@ -276,7 +277,7 @@ def remove_repeats(first_uri: str, text_at: int) -> Callable:
             columns[text_at] = pa.array(texts, pa.binary(), mask=null)
             yield pa.RecordBatch.from_arrays(
                 [*columns, *[pa.array(np.concatenate([np.empty(0, np.int64), *x]), pa.int64()) for x in (counts, removals)]],
-                [*batch.schema.names[3:], "_n_words", "_n_removed"])
+                [*batch.schema.names[3:], f"{own}_n_words", f"{own}_n_removed"])
 
     return run
 
@@ -293,10 +294,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     another.  Rows without an id (which must be an integer) come after all others.
     """
     spark, docs = docs.sparkSession, docs.drop("repeats")
-    docs = with_blocks(docs)
+    names, own = docs.columns, free_prefix(docs, "_cut")
+    docs = with_blocks(docs, f"{own}_block")
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     segments = max(MIN_SEGMENTS, 1 << int(size // SEGMENT_BYTES).bit_length())
-    rows = docs.select("_block", F.col(id_column).cast("long").alias("_id"), F.col(text_column).cast("binary").alias("_text"))
+    keys = [f"{own}_block", F.col(id_column).cast("long").alias(f"{own}_id"), F.col(text_column).cast("binary").alias(f"{own}_text")]
+    rows = docs.select(*keys)
 
     def back_to_blocks(df: DataFrame, name: str) -> str:
         folder = new_output_dir(spark, name)
@@ -311,10 +314,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     first = back_to_blocks(prints.groupBy("segment").applyInPandas(
         first_documents, "block long, hashes binary, ids binary"), "first-documents")
 
-    names = [c for c in docs.columns if c != "_block"]
-    wide = docs.select("_block", F.col(id_column).cast("long").alias("_id"), F.col(text_column).cast("binary").alias("_text"),
-                       *[F.lit(None).cast("binary").alias(c) if c == text_column else F.col(c) for c in names])
+    wide = docs.select(*keys, *[F.lit(None).cast("binary").alias(c) if c == text_column else F.col(c) for c in names])
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wide.schema[3:])
-    out = wide.mapInArrow(remove_repeats(first, names.index(text_column)), f"{columns}, _n_words long, _n_removed long")
+    out = wide.mapInArrow(remove_repeats(first, names.index(text_column), own), f"{columns}, {own}_n_words long, {own}_n_removed long")
     return out.select(*[F.col(c).cast("string").alias(c) if c == text_column else c for c in names],
-                      F.struct(F.col("_n_words").alias("n_words"), F.col("_n_removed").alias("n_removed")).alias("repeats"))
+                      F.struct(F.col(f"{own}_n_words").alias("n_words"), F.col(f"{own}_n_removed").alias("n_removed")).alias("repeats"))

@@ -15,16 +15,24 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkfit.llm.words import NOT_ALPHANUMERIC, as_bytes, chunks, split_words
+from sparkfit.llm.words import NOT_ALPHANUMERIC, as_bytes, chunks, split_words, word_hashes
 
 #: At most so many labelled rows, the first in a fixed pseudo-random order, are used to fit the model.
 TRAINING_ROWS = 20_000
+#: Beside each word, its beginnings of so many bytes are terms, so that all forms of a word count together.
+BEGINNINGS = (4, 5, 6, 7)
 
 
 def terms_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed terms of some texts, in order, and the index of the text of each."""
+    """The hashed terms of some texts, and the index of the text of each."""
     words = split_words([t.lower() for t in texts], NOT_ALPHANUMERIC)
-    return words.text_of, words.hashes()
+    owners, hashes = [words.text_of], [words.hashes()]
+    for size in BEGINNINGS:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        starts = words.starts[longer]
+        owners.append(owners[0][longer])
+        hashes.append(~word_hashes(words.data, starts, starts + size))
+    return np.concatenate(owners), np.concatenate(hashes)
 
 
 @dataclass
