@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfit.llm.words import NOT_ALPHANUMERIC, as_bytes, chunks, split_words, word_hashes
+from sparkfit.session import new_output_dir, write_table
 
 #: At most so many labelled rows, the first in a fixed pseudo-random order, are used to fit the model.
 TRAINING_ROWS = 20_000
@@ -74,27 +75,34 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def telling_terms(owner: np.ndarray, hashes: np.ndarray, labels: np.ndarray, min_texts: int, min_deviations: float) -> np.ndarray:
-    """Sorted hashes of terms whose texts' labels differ from the average by more than chance explains."""
-    terms, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
-    toxic, rate = np.bincount(which, labels[owner], len(terms)), labels.mean()
-    deviation = np.abs(toxic - count * rate) / np.sqrt(np.maximum(count * rate * (1 - rate), 1e-9))
-    return terms[(count >= min_texts) & (deviation >= min_deviations)]
+def telling_terms(rows: DataFrame, min_texts: int = 5, min_deviations: float = 6.0) -> np.ndarray:
+    """Sorted hashes of terms whose texts' labels differ from the average by more than chance explains.
+
+    ``rows`` has ``terms``, the distinct ones of a text, and ``toxic``.  The
+    others tell nothing, and in a long text thousands of them would add up to a
+    score.
+    """
+    rate = rows.agg(F.avg("toxic")).first()[0] or 0.0
+    counted = rows.select(F.explode("terms").alias("term"), "toxic").groupBy("term").agg(
+        F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")).where(F.col("n") >= min_texts)
+    expected = F.col("n") * rate
+    deviation = F.abs(F.col("n_toxic") - expected) / F.sqrt(F.greatest(expected * (1 - rate), F.lit(1e-9)))
+    found = counted.where(deviation >= min_deviations).select("term").toPandas()["term"]
+    return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps: int = 300, rate: float = 0.05,
-        penalty: float = 1e-4, min_texts: int = 5, min_deviations: float = 6.0, seed: int = 7) -> FactorizationMachine:
+        penalty: float = 1e-4, seed: int = 7) -> FactorizationMachine:
     """Fit a model to texts, each given as the distinct hashes of its terms, by Adam on the logistic loss.
 
-    Terms that tell nothing are left out: in a long text, thousands of them
-    would add up to a score.  Without rows, or with one label only, the model
+    Without rows, or with one label only, the model
     gives every text the share of that label.
     """
     labels, n = np.asarray(labels, float), len(texts)
     mean = float(np.clip(labels.mean(), 1e-4, 1 - 1e-4)) if n else 0.5
     owner = np.repeat(np.arange(n), [len(t) for t in texts])
     hashes = np.concatenate([np.empty(0, np.uint64), *texts])
-    terms = telling_terms(owner, hashes, labels, min_texts, min_deviations) if n else np.empty(0, np.uint64)
+    terms = np.unique(hashes)
     model = FactorizationMachine(terms, float(np.log(mean / (1 - mean))), np.zeros(len(terms)),
                                  np.random.default_rng(seed).normal(0, 0.05, (len(terms), factors)))
     if not len(terms):
@@ -120,8 +128,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     """Fit on labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     Uses up to ``max_rows`` labels, the first by a hash of the id, so the sample
-    is small enough to send to every task and its distinct terms to gather on
-    the driver.  Null labels and ids are left out; a null text has no terms.
+    is small enough to send to every task.  Its terms are counted in Spark, and
+    only the telling ones reach the driver.  Null labels and ids are left out; a
+    null text has no terms.
     """
     sample = labels.select("doc_id", "toxic").where("toxic is not null and doc_id is not null")
     sample = sample.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
@@ -131,8 +140,15 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
         return pd.Series([np.unique(terms_of([t or b""])[1]).view(np.int64) for t in texts])
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), "doc_id")
-    rows = texts.select(distinct_terms("text").alias("terms"), "toxic").toPandas()
-    return fit([np.asarray(t, np.int64).view(np.uint64) for t in rows["terms"]], rows["toxic"].to_numpy())
+    rows = write_table(texts.select(distinct_terms("text").alias("terms"), "toxic"), new_output_dir(docs.sparkSession, "terms"))
+    telling = telling_terms(rows)
+
+    @F.pandas_udf("array<long>")
+    def only_telling(terms: pd.Series) -> pd.Series:
+        return terms.map(lambda t: np.intersect1d(t.view(np.uint64), telling, assume_unique=True).view(np.int64))
+
+    known = rows.select(only_telling("terms").alias("terms"), "toxic").toPandas()
+    return fit([np.asarray(t, np.int64).view(np.uint64) for t in known["terms"]], known["toxic"].to_numpy())
 
 
 def toxicity(model: FactorizationMachine, text_column: str = "text") -> Column:

@@ -64,7 +64,7 @@ def test_pairs_of_terms_are_learned():
     # Made-up labels: either of the first two terms is harmless alone, and both together are toxic.
     texts = [hashes[[0]], hashes[[1]], hashes[[0, 1]], hashes[[2]]] * 50
     labels = np.array([0, 0, 1, 0] * 50)
-    model = toxicity.fit(texts, labels, min_deviations=0.0, steps=600)
+    model = toxicity.fit(texts, labels, steps=600)
     owner, term = model.known(np.repeat(np.arange(4), [1, 1, 2, 1]), np.concatenate(texts[:4]))
     assert (toxicity.sigmoid(model.margins(owner, term, 4)[0]) > 0.5).tolist() == [False, False, True, False]
 
