@@ -11,11 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfit.session import new_output_dir, write_table
+
 UNKNOWN = "unknown"
 
 #: Notices by which each family is usually declared.
@@ -70,13 +72,12 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
 
 
-def grams(words: Column) -> Column:
-    """All word pairs and triples."""
-    def of(size: int) -> Column:
-        starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.array_join(F.slice(words, i, size), " "))
-
-    return F.concat(*[of(size) for size in SIZES])
+def with_grams(df: DataFrame, text_column: str) -> DataFrame:
+    """Add ``grams``, all word pairs and triples of a text."""
+    df = df.withColumn("words", words_of(F.col(text_column)))
+    for size in SIZES:
+        df = NGram(n=size, inputCol="words", outputCol=f"grams_{size}").transform(df)
+    return df.withColumn("grams", F.concat(*[f"grams_{size}" for size in SIZES])).drop("words", *[f"grams_{size}" for size in SIZES])
 
 
 @dataclass
@@ -102,7 +103,7 @@ def train(spark: SparkSession) -> LicenseModel:
     phrases = [(float(families.index(f)), text) for f, texts in NOTICES.items() for text in texts]
     phrases += [(0.0, text) for text in OTHER]
     rows = spark.createDataFrame([(i, y, t) for i, (y, t) in enumerate(phrases)], "i int, label double, text string").coalesce(1)
-    rows = rows.withColumn("grams", grams(words_of(F.col("text"))))
+    rows = with_grams(rows, "text")
     notices = rows.where("label > 0").select("label", F.array_distinct("grams").alias("template"))
     known = notices.select(F.explode("template").alias("gram")).distinct().where(
         F.size(F.array_except(F.split("gram", " "), F.array(*map(F.lit, COMMON)))) > 0).orderBy("gram").collect()
@@ -126,17 +127,23 @@ def paragraphs_with_licenses(docs: DataFrame, model: LicenseModel, min_template:
     """Rows (id, paragraph, license, probability, template_share) of all paragraphs that declare a licence.
 
     A paragraph without any known pair or triple can only be of the unknown
-    class, so only those with a cue word go to the classifier.
+    class.  The others are few, and are written before the classifier reads
+    them, with only the pairs and triples that occur in a notice.
     """
     cue = r"(?i)\b(?:" + "|".join(model.cues) + r")\b"
+    templates = model.templates.collect()
+    strings = lambda values: F.array(*map(F.lit, sorted(values)))
     lines = docs.select(F.col(id_column), F.explode(F.split(text_column, "\n")).alias("paragraph")).where(F.col("paragraph").rlike(cue))
-    scored = model.classifier.transform(model.vocabulary.transform(lines.withColumn("grams", grams(words_of(F.col("paragraph"))))))
+    lines = with_grams(lines, "paragraph").withColumn("grams", F.array_intersect("grams", strings({g for r in templates for g in r["template"]})))
+    lines = lines.where(F.arrays_overlap("grams", strings(model.vocabulary.vocabulary)))
+    lines = write_table(lines, new_output_dir(docs.sparkSession, "paragraphs"))
+    scored = model.classifier.transform(model.vocabulary.transform(lines))
     names = F.array(*map(F.lit, model.families))
     scored = scored.withColumn("probability", vector_to_array("probability")[F.col("prediction").cast("int")])
     scored = scored.where((F.col("prediction") > 0) & (F.col("probability") >= model.threshold))
     shares = [F.when(F.col("prediction") == r["label"],
                      F.size(F.array_intersect("grams", F.array(*map(F.lit, r["template"])))) / len(r["template"]))
-              for r in model.templates.collect()]
+              for r in templates]
     scored = scored.withColumn("template_share", F.greatest(*shares)).where(F.col("template_share") >= min_template)
     return scored.select(id_column, "paragraph", names[F.col("prediction").cast("int")].alias("license"), "probability", "template_share")
 
