@@ -15,12 +15,39 @@ from functools import lru_cache
 import numpy as np
 
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+#: Rows unfiltered at once, to bound the memory for large photos.
+STRIP_ROWS = 256
 
 
 class DecodeError(ValueError):
     """The bytes are not an image this module can decode."""
 
 
+def _unfilter_diagonally(filtered: np.ndarray, kinds: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Undo filters that need the pixels to the left, above and between, one anti-diagonal at a time.
+
+    Diagonal d holds pixel d - y of every row y, so all its neighbours lie on
+    the two diagonals before.  ``above`` is the row before the first; zeros stand
+    for pixels left of the image.
+    """
+    height, width, lanes = filtered.shape
+    y, x = np.indices((height, width))
+    given = np.zeros((height + width, height, lanes), np.int16)
+    given[y + x, y] = filtered
+    done = np.zeros((height + width + 1, height + 1, lanes), np.int16)
+    done[1:width + 1, 0] = above
+    sub, up_only, average, paeth = (np.repeat((kinds == k)[:, None], lanes, axis=1) for k in (1, 2, 3, 4))
+    for d in range(height + width - 1):
+        left, up, corner = done[d + 1, 1:], done[d + 1, :-1], done[d, :-1]
+        to_left, to_up = np.abs(up - corner), np.abs(left - corner)
+        to_corner = np.abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = left * sub + up * up_only + ((left + up) >> 1) * average + nearest * paeth
+        done[d + 2, 1:] = (given[d] + guess) & 0xFF
+        done[d + 2, d + 2:] = 0  # rows that begin on a later diagonal
+    return done[y + x + 2, y + 1].astype(np.uint8)
+
+
 def _unfilter_png(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
     """Undo PNG scanline filters; returns (height, stride) uint8."""
     need = height * (stride + 1)
@@ -28,6 +55,16 @@ def _unfilter_png(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
         raise DecodeError("truncated image data")
     data = np.frombuffer(raw, dtype=np.uint8, count=need).reshape(height, stride + 1)
     kinds = data[:, 0]
+    if kinds.max(initial=0) > 4:
+        raise DecodeError(f"bad filter type {kinds.max()}")
+    if kinds.max(initial=0) > 2:
+        pixels = np.zeros((height, stride // bpp, bpp), np.uint8)
+        above = np.zeros_like(pixels[0])
+        for y in range(0, height, STRIP_ROWS):
+            strip = slice(y, min(height, y + STRIP_ROWS))
+            pixels[strip] = _unfilter_diagonally(data[strip, 1:].reshape(-1, *above.shape), kinds[strip], above)
+            above = pixels[strip][-1]
+        return pixels.reshape(height, stride)
     rows = data[:, 1:].astype(np.int32)
     out = np.zeros((height, stride), dtype=np.uint8)
     prev = np.zeros(stride, dtype=np.int32)
@@ -40,23 +77,8 @@ def _unfilter_png(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
             line = cur.copy()
             for lane in range(bpp):
                 line[lane::bpp] = np.cumsum(cur[lane::bpp]) & 0xFF
-        elif kind == 2:  # Up
+        else:  # Up
             line = (cur + prev) & 0xFF
-        elif kind in (3, 4):  # Average, Paeth: sequential within the row
-            line = cur.copy()
-            up = prev
-            for x in range(stride):
-                left = line[x - bpp] if x >= bpp else 0
-                if kind == 3:
-                    line[x] = (cur[x] + ((left + up[x]) >> 1)) & 0xFF
-                else:
-                    ul = up[x - bpp] if x >= bpp else 0
-                    p = left + up[x] - ul
-                    pa, pb, pc = abs(p - left), abs(p - up[x]), abs(p - ul)
-                    pred = left if (pa <= pb and pa <= pc) else (up[x] if pb <= pc else ul)
-                    line[x] = (cur[x] + pred) & 0xFF
-        else:
-            raise DecodeError(f"bad filter type {kind}")
         out[y] = line
         prev = line
     return out
@@ -74,6 +96,8 @@ def _decode_png(buf: bytes) -> np.ndarray:
         if len(body) < length or pos + 12 + length > len(buf):
             raise DecodeError("truncated chunk")
         if kind == b"IHDR":
+            if length < 13:
+                raise DecodeError("short header")
             header = struct.unpack(">IIBBBBB", body[:13])
         elif kind == b"PLTE":
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)

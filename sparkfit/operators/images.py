@@ -9,6 +9,7 @@ project before these stages: Catalyst cannot see inside them.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -70,7 +71,7 @@ def _decoded(contents):
     for buf in contents:
         try:
             yield imaging.decode_rgb(buf)
-        except (imaging.DecodeError, ValueError, IndexError):
+        except (imaging.DecodeError, ValueError, IndexError, struct.error):
             yield None
 
 

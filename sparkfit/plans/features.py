@@ -94,26 +94,33 @@ def feature_scaler(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROO
 def image_feature_store_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the feature rows into the store at ``store_dir`` and return the new store.
 
-    Invalid rows go to ``<store_dir>/quarantine`` with a reason.  Each merge
-    writes a new numbered version and appends its number to ``_commits`` only
-    after the write commits, so a failed run leaves the previous version
-    intact, nothing is ever deleted, and a rerun with the same rows gives the
-    same store.
+    Each merge writes a new version folder with ``store`` and ``quarantine``,
+    the invalid rows seen so far with a reason each.  Its number is appended to
+    ``_commits`` only after both are written, so a failed run changes nothing,
+    nothing is ever deleted, and a rerun with the same rows gives the same
+    tables.
     """
     store_dir = store_dir or new_output_dir(spark, "feature_store")
     updates = load_image_features(spark, tables_dir)
     committed = _current_version(spark, store_dir)
-    store = spark.read.parquet(os.path.join(store_dir, committed[1])) if committed else None
-    merged = features.merge_store(store, updates)
-    nxt = 0 if committed is None else committed[0] + 1
+    nxt, store, refused = 0, None, features.quarantine_rows(updates)
+    if committed:
+        nxt, before = committed[0] + 1, os.path.join(store_dir, committed[1])
+        store = spark.read.parquet(os.path.join(before, "store"))
+        refused = refused.unionByName(spark.read.parquet(os.path.join(before, "quarantine")))
     folder = f"v{nxt}_{run_id()}"
-    out = write_table(merged, os.path.join(store_dir, folder))
-    write_table(features.quarantine_rows(updates), os.path.join(store_dir, "quarantine"), mode="append")
+    out = write_table(features.merge_store(store, updates), os.path.join(store_dir, folder, "store"))
+    write_table(refused.distinct(), os.path.join(store_dir, folder, "quarantine"))
     commit = spark.createDataFrame([(nxt, folder)], "version int, folder string")
     commit.coalesce(1).write.mode("append").json(os.path.join(store_dir, "_commits"))
     return out
 
 
+def feature_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The invalid rows that the committed version of the store has refused."""
+    return spark.read.parquet(os.path.join(store_dir, _current_version(spark, store_dir)[1], "quarantine"))
+
+
 def _current_version(spark: SparkSession, store_dir: str):
     """(version, folder) of the newest committed store version, or None."""
     try:
@@ -173,8 +180,7 @@ def train_head(train: DataFrame, valid: DataFrame, index: DataFrame, dim: int, o
     k = index.count()
     fit = classification.fit_softmax(train, "image_path", k, dim, **kw)
     write_table(classification.head_table(spark, fit.head, index), os.path.join(out, "head"))
-    epochs = classification.epoch_loss(fit.batch_loss_table(spark), by=["epoch"]).orderBy("epoch").collect()
-    history = loss_history(valid, fit.snapshots, [r["loss"] for r in epochs])
+    history = loss_history(valid, fit.snapshots, fit.epoch_losses)
     history = history.withColumn("val_loss", F.when(F.col("n_valid") > 0, F.col("val_loss")))
     return write_table(history.select("epoch", "train_loss", "val_loss"), os.path.join(out, "loss_history"))
 

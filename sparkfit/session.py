@@ -62,3 +62,9 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 def table_path(tables_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark can read."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()

@@ -1,8 +1,7 @@
 """Structured Streaming jobs: district de-duplication and scoring, image ingest, feature store
 upserts and running class counts.
 
-Each job reads Parquet files as they land in a folder (``pattern`` picks the
-table's files) and writes through a sink with a checkpoint under
+Each job reads the files of a Parquet table as they land and writes through a sink with a checkpoint under
 ``output_dir``.  The Parquet file sink commits each micro-batch exactly once,
 so a restarted job resumes from its checkpoint without losing or repeating
 rows.  Upserts are kept as an append-only version log; the current table is
@@ -28,16 +27,23 @@ from sparkfit.sources.image_files import DEFAULT_ROOT, current_versions, image_f
 from sparkfit.sources.tables import (
     DISTRICT_FEATURES, DISTRICT_KEY, DISTRICT_SCHEMA, DISTRICT_TARGET, IMAGE_FEATURE_SCHEMA, IMAGE_FILE_SCHEMA,
 )
-from sparkfit.session import new_output_dir, run_id, write_table
+from sparkfit.session import is_folder, new_output_dir, run_id, table_path, write_table
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema, pattern: str,
+def read_stream(spark: SparkSession, source_dir: str, schema, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files in ``source_dir`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the Parquet table ``table`` of ``source_dir`` and the files added to it later.
+
+    A table is a folder of part files, or one file.  Spark streams folders only,
+    so one file is picked from its parent by its exact name.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    path = table_path(source_dir, table)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(source_dir)
 
 
 def _file_sink(df: DataFrame, out: str, checkpoint: str, available_now: bool = True,
@@ -56,29 +62,29 @@ def _run(query: StreamingQuery) -> None:
 # ---------------------------------------------------------------- districts
 
 def start_districts_stream_dedup(spark: SparkSession, source_dir: str, output_dir: str,
-                                 pattern: str = "districts*.parquet", available_now: bool = True,
+                                 table: str = "districts", available_now: bool = True,
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each district once; the de-duplication state is keyed by block_id."""
-    stream = read_stream(spark, source_dir, DISTRICT_SCHEMA, pattern, max_files_per_trigger)
+    stream = read_stream(spark, source_dir, DISTRICT_SCHEMA, table, max_files_per_trigger)
     return _file_sink(stream.dropDuplicates([DISTRICT_KEY]), os.path.join(output_dir, "districts"),
                       os.path.join(output_dir, "_checkpoint"), available_now)
 
 
 def districts_stream_dedup(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                           pattern: str = "districts*.parquet") -> DataFrame:
+                           table: str = "districts") -> DataFrame:
     """One row per district from a stream of deliveries; returns the output table."""
     out = output_dir or new_output_dir(spark, "districts_stream_dedup")
-    _run(start_districts_stream_dedup(spark, source_dir, out, pattern))
+    _run(start_districts_stream_dedup(spark, source_dir, out, table))
     return spark.read.parquet(os.path.join(out, "districts"))
 
 
 def start_house_value_stream_scoring(spark: SparkSession, source_dir: str, output_dir: str,
                                      weights: Mapping[str, float], bias: float,
                                      params: Mapping[str, tuple[float, float]],
-                                     pattern: str = "districts*.parquet", available_now: bool = True,
+                                     table: str = "districts", available_now: bool = True,
                                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Score each newly delivered district once with a standardised linear model."""
-    stream = read_stream(spark, source_dir, DISTRICT_SCHEMA, pattern, max_files_per_trigger)
+    stream = read_stream(spark, source_dir, DISTRICT_SCHEMA, table, max_files_per_trigger)
     z = scaling.standardize(stream.dropDuplicates([DISTRICT_KEY]).select(DISTRICT_KEY, *DISTRICT_FEATURES), params)
     mean, scale = params[DISTRICT_TARGET]
     pred = regression.linear_prediction([weights[c] for c in DISTRICT_FEATURES], bias, DISTRICT_FEATURES)
@@ -89,20 +95,20 @@ def start_house_value_stream_scoring(spark: SparkSession, source_dir: str, outpu
 
 def house_value_stream_scoring(spark: SparkSession, source_dir: str, weights: Mapping[str, float], bias: float,
                                params: Mapping[str, tuple[float, float]], output_dir: str | None = None,
-                               pattern: str = "districts*.parquet") -> DataFrame:
+                               table: str = "districts") -> DataFrame:
     """Predictions for every district of the stream, each once; returns the output table."""
     out = output_dir or new_output_dir(spark, "house_value_stream_scoring")
-    _run(start_house_value_stream_scoring(spark, source_dir, out, weights, bias, params, pattern))
+    _run(start_house_value_stream_scoring(spark, source_dir, out, weights, bias, params, table))
     return spark.read.parquet(os.path.join(out, "predictions"))
 
 
 # ---------------------------------------------------------------- images
 
 def start_card_image_stream_ingest(spark: SparkSession, source_dir: str, output_dir: str, root: str = DEFAULT_ROOT,
-                                   pattern: str = "image_files*.parquet", available_now: bool = True,
+                                   table: str = "image_files", available_now: bool = True,
                                    max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Decode every arriving image file version and append it to the version log."""
-    stream = read_stream(spark, source_dir, IMAGE_FILE_SCHEMA, pattern, max_files_per_trigger)
+    stream = read_stream(spark, source_dir, IMAGE_FILE_SCHEMA, table, max_files_per_trigger)
     tree = image_files_in_tree(stream, root).select("path", "modificationTime", "split", "class_name", "content")
     decoded = images.decode_images(tree)
     return _file_sink(decoded, os.path.join(output_dir, "versions"), os.path.join(output_dir, "_checkpoint"),
@@ -126,11 +132,11 @@ def publish_images(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def card_image_stream_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                             root: str = DEFAULT_ROOT, pattern: str = "image_files*.parquet",
+                             root: str = DEFAULT_ROOT, table: str = "image_files",
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ingest of the card tree listing; returns the current decoded image table."""
     out = output_dir or new_output_dir(spark, "card_image_ingest")
-    _run(start_card_image_stream_ingest(spark, source_dir, out, root, pattern,
+    _run(start_card_image_stream_ingest(spark, source_dir, out, root, table,
                                         max_files_per_trigger=max_files_per_trigger))
     return publish_images(spark, out)
 
@@ -145,10 +151,10 @@ def card_image_ingest(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 
 def start_image_stream_class_counts(spark: SparkSession, source_dir: str, output_dir: str, root: str = DEFAULT_ROOT,
-                                    pattern: str = "image_files*.parquet", available_now: bool = True,
+                                    table: str = "image_files", available_now: bool = True,
                                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running count of distinct image paths per (split, class_name); each trigger rewrites the table."""
-    stream = read_stream(spark, source_dir, IMAGE_FILE_SCHEMA, pattern, max_files_per_trigger).select("path")
+    stream = read_stream(spark, source_dir, IMAGE_FILE_SCHEMA, table, max_files_per_trigger).select("path")
     counts = (image_files_in_tree(stream, root).dropDuplicates(["path"])
               .groupBy("split", "class_name").agg(F.count(F.lit(1)).alias("n")))
     target = os.path.join(output_dir, "counts")
@@ -165,10 +171,10 @@ def start_image_stream_class_counts(spark: SparkSession, source_dir: str, output
 
 
 def image_stream_class_counts(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                              root: str = DEFAULT_ROOT, pattern: str = "image_files*.parquet") -> DataFrame:
+                              root: str = DEFAULT_ROOT, table: str = "image_files") -> DataFrame:
     """Counts of current image files per split and class after the whole stream."""
     out = output_dir or new_output_dir(spark, "image_stream_class_counts")
-    _run(start_image_stream_class_counts(spark, source_dir, out, root, pattern))
+    _run(start_image_stream_class_counts(spark, source_dir, out, root, table))
     return latest_counts(spark, out)
 
 
@@ -183,11 +189,11 @@ def latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feature store
 
 def start_image_feature_stream_upsert(spark: SparkSession, source_dir: str, output_dir: str,
-                                      pattern: str = "image_features*.parquet", dim: int = FEATURE_DIM,
+                                      table: str = "image_features", dim: int = FEATURE_DIM,
                                       available_now: bool = True,
                                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every arriving feature row, tagged with why it is invalid (NULL when valid)."""
-    stream = read_stream(spark, source_dir, IMAGE_FEATURE_SCHEMA, pattern, max_files_per_trigger)
+    stream = read_stream(spark, source_dir, IMAGE_FEATURE_SCHEMA, table, max_files_per_trigger)
     tagged = stream.withColumn("reason", invalid_reason("features", dim))
     return _file_sink(tagged, os.path.join(output_dir, "log"), os.path.join(output_dir, "_checkpoint"), available_now)
 
@@ -207,8 +213,8 @@ def publish_feature_store(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def image_feature_stream_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                                pattern: str = "image_features*.parquet") -> DataFrame:
+                                table: str = "image_features") -> DataFrame:
     """Feature store after the whole stream: newest valid extraction per image path."""
     out = output_dir or new_output_dir(spark, "image_feature_stream_upsert")
-    _run(start_image_feature_stream_upsert(spark, source_dir, out, pattern))
+    _run(start_image_feature_stream_upsert(spark, source_dir, out, table))
     return publish_feature_store(spark, out)

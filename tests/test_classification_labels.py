@@ -98,7 +98,8 @@ def test_softmax_adam_matches_numpy(spark):
     theta = numpy_adam(x, y, orders, 3, lr=0.01)
     assert np.allclose(fit.head.weights, theta[:, :-1], atol=1e-9)
     assert np.allclose(fit.head.bias, theta[:, -1], atol=1e-9)
-    assert len(fit.snapshots) == 3 and len(fit.batch_log) == 3 * math.ceil(150 / 32)
+    assert len(fit.snapshots) == 3 and fit.epoch_batches == [math.ceil(150 / 32)] * 3
+    assert fit.epoch_losses == sorted(fit.epoch_losses, reverse=True) and fit.epoch_losses[0] < math.log(3)
 
 
 def test_lbfgs_fits_separable_data(spark):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from sparkfit.functions import imaging
+from sparkfit.operators import images
 
 
 def png_bytes(pixels: np.ndarray, colour: int, filters=None) -> bytes:
@@ -73,6 +74,21 @@ def test_png_filters_round_trip(filters):
     assert (imaging.decode_rgb(png_bytes(img, 2, filters)) == img).all()
 
 
+def test_filters_run_on_over_many_rows():
+    img = np.random.default_rng(4).integers(0, 256, (600, 9, 3), dtype=np.uint8)
+    assert (imaging.decode_rgb(png_bytes(img, 2, [4, 3, 0, 4, 1, 2])) == img).all()
+
+
+def test_malformed_files_are_undecodable(spark):
+    rng = np.random.default_rng(5)
+    good = png_bytes(np.zeros((4, 4, 3), dtype=np.uint8), 2)
+    # Made-up damage: a header chunk of four bytes, cut files, and random bytes after either signature.
+    short = imaging.PNG_SIGNATURE + struct.pack(">I", 4) + b"IHDR" + b"\0" * 20
+    files = [short, *[good[:i] for i in range(0, len(good) - 12, 5)], *[s + rng.bytes(n) for s in (imaging.PNG_SIGNATURE, b"BM") for n in range(0, 80, 3)]]
+    df = images.decode_images(spark.createDataFrame([(f,) for f in files], "content binary"))
+    assert df.where("error = 'undecodable'").count() == len(files)
+
+
 def test_bmp_bottom_up_and_padding():
     img = np.arange(2 * 3 * 3, dtype=np.uint8).reshape(2, 3, 3)
     assert (imaging.decode_rgb(bmp_bytes(img)) == img).all()

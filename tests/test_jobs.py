@@ -101,7 +101,10 @@ def test_feature_store_merge_is_idempotent(spark, odd):
     first = features.image_feature_store_upsert(spark, odd, store_dir).toPandas()
     second = features.image_feature_store_upsert(spark, odd, store_dir).toPandas()
     key = lambda df: sorted(zip(df.image_path, df.extracted_at))
-    assert key(first) == key(second)
+    refused = features.feature_quarantine(spark, store_dir).count()
+    third = features.image_feature_store_upsert(spark, odd, store_dir).toPandas()
+    assert key(first) == key(second) == key(third)
+    assert features.feature_quarantine(spark, store_dir).count() == refused > 0
     raw = table(odd, "image_features")
     valid = raw[raw.features.map(lambda a: a is not None and len(a) == 1280 and bool(np.isfinite(a).all()))]
     assert len(first) == valid.image_path.nunique()
@@ -120,6 +123,21 @@ def test_streams_equal_their_batch_versions(spark, odd):
     assert sorted(ingested.path) == sorted(good.path)
 
 
+def test_streams_read_tables_of_several_files(spark, odd):
+    folder, out = tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="out-")
+    for name in ("districts", "image_files", "image_features"):
+        spark.read.parquet(os.path.join(odd, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    spark.range(3).write.parquet(os.path.join(folder, "districts_old.parquet"))
+    keys = lambda df, c: sorted(r[0] for r in df.select(c).collect())
+    assert keys(jobs.districts_stream_dedup(spark, folder, out), "block_id") == keys(jobs.districts_stream_dedup(spark, odd), "block_id")
+    assert keys(jobs.card_image_ingest(spark, folder), "path") == keys(jobs.card_image_ingest(spark, odd), "path")
+    assert keys(jobs.image_feature_stream_upsert(spark, folder), "image_path") == keys(jobs.image_feature_stream_upsert(spark, odd), "image_path")
+    assert sorted(jobs.image_stream_class_counts(spark, folder).collect()) == sorted(jobs.image_stream_class_counts(spark, odd).collect())
+    late = spark.read.parquet(os.path.join(odd, "districts.parquet")).limit(1).selectExpr("-1L as block_id", "* except (block_id)")
+    late.write.mode("append").parquet(os.path.join(folder, "districts.parquet"))
+    assert keys(jobs.districts_stream_dedup(spark, folder, out), "block_id")[0] == -1
+
+
 def test_stream_restart_adds_nothing(spark, small):
     out = tempfile.mkdtemp(prefix="restart-")
     first = jobs.districts_stream_dedup(spark, small, output_dir=out).count()
@@ -147,8 +165,9 @@ def test_late_older_rows_never_win(spark, small):
     broken["extracted_at"] = broken.extracted_at + pd.Timedelta(days=1)
     broken["features"] = [np.full(1280, np.nan, dtype=np.float32)]  # made-up invalid vector
     landing = tempfile.mkdtemp(prefix="landing-")
+    os.mkdir(os.path.join(landing, "image_features.parquet"))
     for i, part in enumerate([raw, older, broken]):
-        part.to_parquet(os.path.join(landing, f"image_features-{i}.parquet"), index=False,
+        part.to_parquet(os.path.join(landing, "image_features.parquet", f"part-{i}.parquet"), index=False,
                         coerce_timestamps="us", allow_truncated_timestamps=True)
     out = tempfile.mkdtemp(prefix="store-")
     q = jobs.start_image_feature_stream_upsert(spark, landing, out, max_files_per_trigger=1)
@@ -176,9 +195,10 @@ def test_ingest_keeps_newest_version_even_if_undecodable(spark, small):
     })
     rows["length"] = rows.content.map(len)
     landing = tempfile.mkdtemp(prefix="landing-")
+    os.mkdir(os.path.join(landing, "image_files.parquet"))
     for i in range(len(rows)):  # newest first for a.png, so the older version arrives late
         rows.iloc[[i]][["path", "modificationTime", "length", "content"]].to_parquet(
-            os.path.join(landing, f"image_files-{i}.parquet"), index=False,
+            os.path.join(landing, "image_files.parquet", f"part-{i}.parquet"), index=False,
             coerce_timestamps="us", allow_truncated_timestamps=True)
     out = jobs.card_image_stream_ingest(spark, landing, max_files_per_trigger=1).toPandas()
     assert list(out.path) == ["/data/cards/train/made up/b.png"]
