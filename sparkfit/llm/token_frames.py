@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,7 @@ from sparkfit.session import write_table
 
 FRAME_BYTES = 1 << 20
 TEXTS_AT_ONCE = 256
+JOINED_STRETCHES = 300
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 ENTRY, FOOTER = struct.Struct("<III"), struct.Struct("<IBI")
@@ -109,16 +110,48 @@ class FrameReader:
         return b"".join(out)
 
 
+def joinable(stretch: str) -> bool:
+    """Whether a stretch keeps its ids between others like it: it starts with an ASCII non-letter and ends in a Latin letter."""
+    first, last = stretch[0], stretch[-1]
+    return first < "\x80" and not first.isalpha() and last < "\u0240" and last.isalpha()
+
+
 @functools.lru_cache(maxsize=2)
 def library_encoder(tokenizer_path: str) -> ChunkCache:
-    """Encodes with the tokenizers library; strings of special tokens in a text are ordinary text."""
+    """Encodes with the tokenizers library and a byte-level vocabulary; strings of special tokens in a text are ordinary text.
+
+    The library takes longer to start on a text than to encode a word, so
+    stretches go to it joined, and the ids are told apart by their tokens' sizes.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True
-    return ChunkCache(lambda texts: [np.array(e.ids, "<u4").tobytes()
-                                     for e in tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)])
+    token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        token_bytes[i] = len(token)  # byte-level vocabularies write each byte as one character
+
+    def encode_many(stretches: Sequence[str]) -> list[bytes]:
+        fit, groups = [], []
+        for i, stretch in enumerate(stretches):
+            if joinable(stretch):
+                fit.append(i)
+            else:
+                groups.append([i])
+        groups += [fit[i:i + JOINED_STRETCHES] for i in range(0, len(fit), JOINED_STRETCHES)]
+        encoded = tokenizer.encode_batch_fast(["".join([stretches[i] for i in g]) for g in groups], add_special_tokens=False)
+        out = [b""] * len(stretches)
+        for group, found in zip(groups, encoded, strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = np.cumsum([len(stretches[i].encode()) for i in group])
+            after = 4 * np.searchsorted(np.cumsum(token_bytes[ids]), ends, "right")
+            data, begin = ids.tobytes(), 0
+            for i, end in zip(group, after.tolist(), strict=True):
+                out[i], begin = data[begin:end], end
+        return out
+
+    return ChunkCache(encode_many)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int | None = None,
