@@ -237,10 +237,11 @@ def epoch_loss_for_head(spark: SparkSession, tables_dir: str, head: Head, index:
     """(n, n_batches, loss): size-weighted mean of batch losses over training rows in
     image_path order, cut into batches of ``batch_size``."""
     rows = rows_for_dictionary(spark, tables_dir, index, root).where(F.col("split") == "train")
-    batched = positions.assign_batches(
-        positions.with_position(rows.select("image_path", "label", "features"), ["image_path"]), "pos", batch_size)
-    per_row = classification.row_losses(batched, [head])
-    batches = per_row.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("losses")[0]).alias("loss"))
+    # Losses first: only paths and losses are sorted into batches, not the vectors.
+    per_row = classification.row_losses(rows.select("image_path", "label", "features"), [head])
+    per_row = per_row.select("image_path", F.col("losses")[0].alias("loss"))
+    batched = positions.assign_batches(positions.with_position(per_row, ["image_path"]), "pos", batch_size)
+    batches = batched.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.avg("loss").alias("loss"))
     return classification.epoch_loss(batches).select("n", "n_batches", "loss")
 
 

@@ -259,8 +259,8 @@ def house_value_regression(spark: SparkSession, tables_dir: str, fit_scaler_on:
     out = output_dir or new_output_dir(spark, "house_value_regression")
     spark_ = spark
     raw = load_districts(spark_, tables_dir)
-    write_table(profiling.value_problems(raw.dropDuplicates([KEY]), KEY, DISTRICT_NUMERIC),
-                os.path.join(out, "quarantine"))
+    # Repeated rows have the same problems, so only the few problems are de-duplicated.
+    write_table(profiling.value_problems(raw, KEY, DISTRICT_NUMERIC).distinct(), os.path.join(out, "quarantine"))
     table, params, stats = prepared_districts(spark_, tables_dir, fit_scaler_on, output_dir=os.path.join(out, "prep"))
     write_table(stats, os.path.join(out, "scaler"))
     fit = regression.fit_linear(table.where(F.col("split") == "train"), DISTRICT_FEATURES, TARGET)

@@ -151,3 +151,12 @@ def test_mean_vector_drift_matches_numpy(spark):
     assert a["max_shift"] == pytest.approx(np.abs(ma - mb).max(), rel=1e-9)
     assert (got["b"]["n_stored"], got["b"]["n_current"], got["b"]["distance"]) == (1, 0, None)
     assert (got["c"]["n_current"], got["c"]["distance"], got["c"]["cosine"]) == (1, None, None)
+
+
+def test_logits_match_numpy(spark):
+    w, b = np.array([[1.0, -2.0, 0.5], [0.25, 4.0, -1.0]]), np.array([0.5, -8.0])
+    x = {"a": [1.0, 2.0, 3.0], "b": [0.0, 0.0, 0.0], "c": [-4.0, 0.5, 16.0]}
+    df = spark.createDataFrame(list(x.items()), "image_path string, features array<float>")
+    got = {r["image_path"]: r["logits"] for r in classification.predict_logits(df, Head(w, b)).collect()}
+    assert got.keys() == x.keys()
+    assert all(np.allclose(got[k], w @ np.array(v) + b) for k, v in x.items())

@@ -58,6 +58,10 @@ def test_regression_job_outputs(spark, small):
     assert np.allclose(preds.offset, preds.predicted - preds.actual)
     mse = spark.read.parquet(os.path.join(out, "test_mse")).collect()[0]
     assert mse["n"] == len(preds)
+    distinct = table(small, "districts").drop_duplicates("block_id")
+    bad = (~np.isfinite(distinct[NUMERIC])).to_numpy().sum()
+    problems = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert problems.count() == problems.select("block_id", "column_name").distinct().count() == bad > 0
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
