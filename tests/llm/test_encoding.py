@@ -132,3 +132,18 @@ def test_ledger_takes_revisions_deletions_and_repeated_batches(spark):
     gone = spark.createDataFrame([(1,), (99,), (None,)], "doc_id long")
     assert ledger.apply("3", deleted=gone) and ledger.apply("4", deleted=gone)
     assert totals() == {("a", "v1"): (1, 5)}
+
+
+def test_cached_stretches_keep_the_ids_of_whole_texts():
+    """Random texts, made up for the test, of characters at which stretches may or may not be cut."""
+    path = queries.tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    parts = ["a", "Z", "b", "é", "×", "÷", "ß", "ȿ", "ɐ", "ɏ", "中", "٣", "1", " ", "  ", "\n", "\t", "'s", "'ll", "'", "-", "\0", "🙂",
+             "e\u0301", "<|endoftext|>", "internationalisation"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(5000)] + ["", "\0", "a\0", "a\0\0"]
+    encoder = token_frames.library_encoder(path)
+    for _ in range(2):  # the second time from the cache
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+        assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
