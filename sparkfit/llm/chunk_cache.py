@@ -25,6 +25,8 @@ LATIN_SIGNS = (0x97C3, 0xB7C3)
 SLOTS = 1 << 20
 #: Longest stretch that is cached, in bytes, and most ids it may have.
 CACHED_BYTES, CACHED_IDS = 16, 8
+#: Text handled at once, in bytes; the arrays for it take some tens of times as much memory.
+BATCH_BYTES = 1 << 20
 
 
 def stretch_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
@@ -59,7 +61,7 @@ class ChunkCache:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of every text."""
-        return [ids for _, part in chunks([t.encode() for t in texts]) for ids in self._encode(part)]
+        return [ids for _, part in chunks([t.encode() for t in texts], BATCH_BYTES) for ids in self._encode(part)]
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         joined = b"".join(texts)
