@@ -211,6 +211,39 @@ def card_head_accuracy(spark: SparkSession, tables_dir: str, root: str = DEFAULT
     return head_accuracy(table.where(F.col("label").isNotNull()), fit.head)
 
 
+def card_test_confusion(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT,
+                        output_dir: str | None = None, **kw) -> DataFrame:
+    """Train the head by mini-batch Adam, then count which cards it takes for which on the test images.
+
+    Writes ``head``, ``predictions`` (image_path, class_name, predicted_class),
+    ``class_scores`` (precision and recall per class, NULL without a prediction
+    or a test image) and ``confusion``, which is returned: n and its share of
+    the class's test images for every pair that occurs.
+    """
+    out = output_dir or new_output_dir(spark, "card_test_confusion")
+    table, index = labelled_features(spark, tables_dir, root)
+    fit = classification.fit_softmax(table.where(F.col("split") == "train"), "image_path", index.count(), DIM, **kw)
+    write_table(classification.head_table(spark, fit.head, index), os.path.join(out, "head"))
+    test = table.where((F.col("split") == "test") & F.col("label").isNotNull())
+    scored = classification.predict_logits(test.select("image_path", "class_name", "features"), fit.head)
+    predicted = (F.array_position("logits", F.array_max("logits")) - 1).cast("int")  # ties go to the first class
+    names = index.select("label", F.col("class_name").alias("predicted_class"))
+    predictions = join_small(scored.select("image_path", "class_name", predicted.alias("label")), names, "label")
+    predictions = write_table(predictions.drop("label"), os.path.join(out, "predictions"))
+
+    pairs = predictions.groupBy("class_name", "predicted_class").agg(F.count(F.lit(1)).alias("n"))
+    of_class = pairs.groupBy("class_name").agg(F.sum("n").alias("_in_class"))
+    confusion = write_table(pairs.join(of_class, "class_name").select(
+        "class_name", "predicted_class", "n", (F.col("n") / F.col("_in_class")).alias("share")), os.path.join(out, "confusion"))
+    hits = confusion.where("class_name = predicted_class").select("class_name", F.col("n").alias("hits"))
+    guesses = confusion.groupBy(F.col("predicted_class").alias("class_name")).agg(F.sum("n").alias("n_predicted"))
+    scores = (index.select("class_name").join(of_class, "class_name", "left").join(guesses, "class_name", "left")
+              .join(hits, "class_name", "left").fillna(0, ["hits"]))
+    write_table(scores.select("class_name", (F.col("hits") / F.col("n_predicted")).alias("precision"),
+                              (F.col("hits") / F.col("_in_class")).alias("recall")), os.path.join(out, "class_scores"))
+    return confusion
+
+
 # ---------------------------------------------------------------- scoring with a given head
 
 def rows_for_dictionary(spark: SparkSession, tables_dir: str, index: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:

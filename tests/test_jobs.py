@@ -156,6 +156,19 @@ def test_head_training_history(spark, small):
     assert hist.train_loss.iloc[-1] < hist.train_loss.iloc[0]
 
 
+def test_confusion_adds_up(spark, small):
+    out = tempfile.mkdtemp(prefix="confusion-")
+    got = features.card_test_confusion(spark, small, output_dir=out).toPandas()
+    rows = spark.read.parquet(os.path.join(out, "predictions")).toPandas()
+    assert rows.image_path.is_unique and (rows.class_name == rows.image_path.str.split("/").str[4]).all()
+    counts = rows.groupby(["class_name", "predicted_class"]).size()
+    assert got.set_index(["class_name", "predicted_class"]).n.to_dict() == counts.to_dict()
+    assert np.allclose(got.groupby("class_name").share.sum(), 1)
+    scores = spark.read.parquet(os.path.join(out, "class_scores")).toPandas().set_index("class_name")
+    for name, part in rows.groupby("class_name"):
+        assert scores.recall[name] == pytest.approx((part.predicted_class == name).mean())
+
+
 def test_late_older_rows_never_win(spark, small):
     """Stream feature rows in three files where older versions arrive last."""
     raw = table(small, "image_features")
