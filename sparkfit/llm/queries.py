@@ -81,8 +81,9 @@ def corpus_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge every document, with its source as the host whose boilerplate lines are counted."""
-    return quality.judge(table(spark, tables_dir, "documents"))
+    """Remove boilerplate lines, with the source as the host that they are counted in, judge every document, and digest what is left."""
+    judged = quality.judge(table(spark, tables_dir, "documents"))
+    return judged.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

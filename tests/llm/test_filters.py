@@ -45,6 +45,14 @@ def test_documents_of_boilerplate_are_rejected(spark, frame):
     assert {r.doc_id for r in found.where("not kept").collect()} == set(range(15))
 
 
+def test_boilerplate_lines_are_removed_from_texts(spark, frame):
+    texts = [f"Story {'x' * i} begins\n  Read MORE at page {i + 100}\n\nand ends" for i in range(30)] + [None, "", "Read more at page 100"]
+    docs = frame(texts).withColumn("source", F.when(F.col("doc_id") < 32, "a").otherwise("b"))
+    found = {r.doc_id: (r.text, r.n_boilerplate_words) for r in quality.judge(docs, min_line_docs=20).collect()}
+    # "and ends" stands in all texts of the host, too; the last text is of another host.
+    assert found == {i: (f"Story {'x' * i} begins\n", 7) for i in range(30)} | {30: (None, 0), 31: ("", 0), 32: (texts[32], 0)}
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out").join(queries.table(spark, folder, "labels"), "doc_id")
