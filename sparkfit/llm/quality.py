@@ -57,12 +57,12 @@ def text_stats(texts: list[bytes]) -> pd.DataFrame:
 
 
 def count_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(block, host, line, n): how many texts of a block have a line.  Rows are (block, host, text)."""
+    """(block, line, n): how many texts of a block have a line.  Rows are (block, host, text)."""
     for batch in batches:
         for block, rows in batch.groupby("block"):
-            n = Counter((host, key) for host, text in zip(rows["host"], as_bytes(rows["text"]), strict=True)
+            n = Counter(key for host, text in zip(rows["host"], as_bytes(rows["text"]), strict=True)
                         for key in {line[0] for line in line_keys(text, host) if line})
-            yield pd.DataFrame({"block": block, "host": [h for h, _ in n], "line": [k for _, k in n], "n": list(n.values())})
+            yield pd.DataFrame({"block": block, "line": list(n.keys()), "n": list(n.values())})
 
 
 def without_lines(text: bytes, host: int, boilerplate: set[int]) -> tuple[bytes, int]:
@@ -91,16 +91,16 @@ def cleaned(block: Column, host: Column, text: Column, boilerplate_uri: str) ->
 
 
 def judge(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, min_line_docs: int = 20,
-          max_line_percent: float = 1.0, min_left_percent: float = 50.0, host: Column | str = "source",
-          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+          min_left_percent: float = 50.0, host: Column | str = "source", id_column: str = "doc_id",
+          text_column: str = "text") -> DataFrame:
     """Remove the lines that a document shares with many others of its host, and judge it by its text and by what is left.
 
     A text fails the base rules with fewer than ``min_words`` words, or if over
     ``max_repeat_percent`` of them lie in a window of eight words that occurs
     twice.  A line, with case, digits and spacing evened out, is boilerplate if
-    more than ``min_line_docs`` documents of the host have it and these are over
-    ``max_line_percent`` of the host's documents.  Boilerplate lines are removed,
-    and a document is kept if ``min_left_percent`` of its words remain.
+    more than ``min_line_docs`` documents of the host have it, however many others
+    the host has.  Boilerplate lines are removed, and a document is kept if
+    ``min_left_percent`` of its words remain.
 
     Returns the id column, the text column without boilerplate lines, the counts
     of the text as given, ``n_boilerplate_words``, ``base_failed`` and ``kept``, a
@@ -112,13 +112,12 @@ def judge(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, mi
     """
     spark = docs.sparkSession
     host = F.col(host) if isinstance(host, str) else host
-    rows = with_blocks(docs.select(F.col(id_column).alias("id"), F.xxhash64(host).alias("host"), F.col(text_column).cast("binary").alias("text")), "block")
+    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(host).alias("host"), F.col(text_column).cast("binary").alias("text"))
+    rows = with_blocks(rows, "block")
 
-    counted = rows.select("block", "host", "text").mapInPandas(count_lines, "block long, host long, line long, n long")
+    counted = rows.select("block", "host", "text").mapInPandas(count_lines, "block long, line long, n long")
     counted = write_table(counted, new_output_dir(spark, "line-counts"))
-    frequent = counted.groupBy("host", "line").agg(F.sum("n").alias("n")).where(F.col("n") > min_line_docs)
-    hosts = rows.groupBy("host").agg(F.count("*").alias("n_docs"))
-    frequent = frequent.join(hosts, "host").where(F.col("n") * 100 > F.col("n_docs") * max_line_percent)
+    frequent = counted.groupBy("line").agg(F.sum("n").alias("n")).where(F.col("n") > min_line_docs)
     boilerplate = new_output_dir(spark, "boilerplate")
     found = counted.select("block", "line").join(frequent, "line", "left_semi").distinct()
     found.repartition("block").write.partitionBy("block").parquet(boilerplate)

@@ -45,6 +45,12 @@ def test_documents_of_boilerplate_are_rejected(spark, frame):
     assert {r.doc_id for r in found.where("not kept").collect()} == set(range(15))
 
 
+def test_unrelated_documents_do_not_hide_boilerplate(spark, frame):
+    docs = frame([f"Story {'x' * i}\nAll about our shop" if i < 30 else f"Other {'y' * (i % 60)} {'z' * (i // 60)}" for i in range(3_030)])
+    found = quality.judge(docs.withColumn("source", F.lit("host")))
+    assert {r.doc_id for r in found.where("n_boilerplate_words = 4").collect()} == set(range(30))
+
+
 def test_boilerplate_lines_are_removed_from_texts(spark, frame):
     texts = [f"Story {'x' * i} begins\n  Read MORE at page {i + 100}\n\nand ends" for i in range(30)] + [None, "", "Read more at page 100"]
     docs = frame(texts).withColumn("source", F.when(F.col("doc_id") < 32, "a").otherwise("b"))
