@@ -75,53 +75,68 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def telling_terms(rows: DataFrame, min_texts: int = 5, min_deviations: float = 6.0) -> np.ndarray:
-    """Sorted hashes of terms whose texts' labels differ from the average by more than chance explains.
+def frequent_terms(rows: DataFrame, min_texts: int = 5) -> np.ndarray:
+    """Sorted hashes of the terms that at least ``min_texts`` rows have in ``terms``, the distinct ones of a text.
 
-    ``rows`` has ``terms``, the distinct ones of a text, and ``toxic``.  The
-    others tell nothing, and in a long text thousands of them would add up to a
-    score.
+    Labels play no part: a term that tells nothing alone may do so beside another.
     """
-    rate = rows.agg(F.avg("toxic")).first()[0] or 0.0
-    counted = rows.select(F.explode("terms").alias("term"), "toxic").groupBy("term").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")).where(F.col("n") >= min_texts)
-    expected = F.col("n") * rate
-    deviation = F.abs(F.col("n_toxic") - expected) / F.sqrt(F.greatest(expected * (1 - rate), F.lit(1e-9)))
-    found = counted.where(deviation >= min_deviations).select("term").toPandas()["term"]
+    counted = rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    found = counted.where(F.col("n") >= min_texts).select("term").toPandas()["term"]
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
-def fit(texts: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps: int = 300, rate: float = 0.05,
-        penalty: float = 1e-4, seed: int = 7) -> FactorizationMachine:
-    """Fit a model to texts, each given as the distinct hashes of its terms, by Adam on the logistic loss.
+def fit(texts: list[np.ndarray], labels: np.ndarray, **options) -> FactorizationMachine:
+    """Fit a model to texts, each given as the distinct hashes of its terms; ``options`` are those of ``fit_known``."""
+    terms = np.unique(np.concatenate([np.empty(0, np.uint64), *texts]))
+    return fit_known(terms, [np.searchsorted(terms, t) for t in texts], labels, **options)
 
-    Without rows, or with one label only, the model
-    gives every text the share of that label.
+
+def fit_known(terms: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps: int = 300,
+              batch_rows: int = 512, rate: float = 0.05, penalty: float = 3e-3, seed: int = 7) -> FactorizationMachine:
+    """Fit a model to texts, each given as indices of its distinct terms, by mini-batch Adam on the logistic loss.
+
+    The penalty on absolute values takes weights to exactly zero unless the
+    labels keep them up.  Otherwise thousands of terms that tell nothing would
+    add up to a score in a long text.  The model holds only terms with a weight
+    left.  Without rows, or with one label only, it gives every text the share of
+    that label.
     """
-    labels, n = np.asarray(labels, float), len(texts)
+    labels, n, size = np.asarray(labels, float), len(texts), len(terms)
     mean = float(np.clip(labels.mean(), 1e-4, 1 - 1e-4)) if n else 0.5
-    owner = np.repeat(np.arange(n), [len(t) for t in texts])
-    hashes = np.concatenate([np.empty(0, np.uint64), *texts])
-    terms = np.unique(hashes)
-    model = FactorizationMachine(terms, float(np.log(mean / (1 - mean))), np.zeros(len(terms)),
-                                 np.random.default_rng(seed).normal(0, 0.05, (len(terms), factors)))
-    if not len(terms):
-        return model
-    owner, term = model.known(owner, hashes)
-    size = len(terms)
-    values = np.concatenate([[model.bias], model.weights, model.vectors.ravel()])
-    first, second = np.zeros_like(values), np.zeros_like(values)
+    bias = float(np.log(mean / (1 - mean)))
+    if not size or labels.min() == labels.max():
+        return FactorizationMachine(terms[:0], bias, np.empty(0), np.empty((0, factors)))
+    random = np.random.default_rng(seed)
+    values = np.concatenate([[bias], np.zeros(size), random.normal(0, 0.01, size * factors)])
+    first, second, order = np.zeros_like(values), np.zeros_like(values), np.empty(0, np.int64)
+    model = lambda: FactorizationMachine(terms, float(values[0]), values[1:size + 1], values[size + 1:].reshape(factors, size).T)
     for step in range(1, steps + 1):
-        model.bias, model.weights, model.vectors = values[0], values[1:size + 1], values[size + 1:].reshape(size, factors)
-        margin, sums = model.margins(owner, term, n)
-        error = (sigmoid(margin) - labels) / n
+        order = order if len(order) else random.permutation(n)
+        batch, order = order[:batch_rows], order[batch_rows:]
+        owner, term = np.repeat(np.arange(len(batch)), [len(texts[i]) for i in batch]), np.concatenate([texts[i] for i in batch])
+        now = model()
+        margin, sums = now.margins(owner, term, len(batch))
+        error = (sigmoid(margin) - labels[batch]) / len(batch)
         on_pair = error[owner]
-        slopes = [np.bincount(term, on_pair * (sums[owner, f] - model.vectors[term, f]), size) for f in range(factors)]
-        slope = np.concatenate([[error.sum()], np.bincount(term, on_pair, size), np.stack(slopes, axis=1).ravel()])
-        slope[1:] += penalty * values[1:]
+        slopes = [np.bincount(term, on_pair * (sums[owner, f] - now.vectors[term, f]), size) for f in range(factors)]
+        slope = np.concatenate([[error.sum()], np.bincount(term, on_pair, size), *slopes])
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
-        values = values - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-    return FactorizationMachine(terms, float(values[0]), values[1:size + 1], values[size + 1:].reshape(size, factors))
+        pace = rate * (1 - step / (steps + 1)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
+        values = values - pace * first / (1 - 0.9 ** step)
+        values[1:] = np.sign(values[1:]) * np.maximum(np.abs(values[1:]) - pace[1:] * penalty, 0)
+    fitted = model()
+    left = (fitted.weights != 0) | (fitted.vectors != 0).any(axis=1)
+    return FactorizationMachine(terms[left], fitted.bias, fitted.weights[left], fitted.vectors[left])
+
+
+def choose_and_fit(terms: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, penalty: float = 3e-3) -> FactorizationMachine:
+    """Find the terms that keep a weight or a vector under a penalty, and fit these again under a tenth of it.
+
+    The penalty that silences all other terms also makes the weights of the chosen ones too small.
+    """
+    chosen = np.isin(terms, fit_known(terms, texts, labels, penalty=penalty).terms, assume_unique=True)
+    at = np.cumsum(chosen) - 1
+    return fit_known(terms[chosen], [at[t[chosen[t]]] for t in texts], labels, penalty=penalty / 10)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> FactorizationMachine:
@@ -129,8 +144,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
 
     Uses up to ``max_rows`` labels, the first by a hash of the id, so the sample
     is small enough to send to every task.  Its terms are counted in Spark, and
-    only the telling ones reach the driver.  Null labels and ids are left out; a
-    null text has no terms.
+    only the frequent ones reach the driver, as 32-bit indices.  Null labels and
+    ids are left out; a null text has no terms.
     """
     sample = labels.select("doc_id", "toxic").where("toxic is not null and doc_id is not null")
     sample = sample.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
@@ -141,14 +156,16 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), "doc_id")
     rows = write_table(texts.select(distinct_terms("text").alias("terms"), "toxic"), new_output_dir(docs.sparkSession, "terms"))
-    telling = telling_terms(rows)
+    frequent = frequent_terms(rows)
 
-    @F.pandas_udf("array<long>")
-    def only_telling(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: np.intersect1d(t.view(np.uint64), telling, assume_unique=True).view(np.int64))
+    @F.pandas_udf("binary")  # in an array column, each number would become an object on the driver
+    def indices(terms: pd.Series) -> pd.Series:
+        hashes = [t.view(np.uint64) for t in terms]
+        at = [np.searchsorted(frequent[:-1], h) for h in hashes]
+        return pd.Series([a[frequent[a] == h].astype(np.int32).tobytes() if len(frequent) else b"" for a, h in zip(at, hashes, strict=True)])
 
-    known = rows.select(only_telling("terms").alias("terms"), "toxic").toPandas()
-    return fit([np.asarray(t, np.int64).view(np.uint64) for t in known["terms"]], known["toxic"].to_numpy())
+    known = rows.select(indices("terms").alias("terms"), "toxic").toPandas()
+    return choose_and_fit(frequent, [np.frombuffer(t, np.int32) for t in known["terms"]], known["toxic"].to_numpy())
 
 
 def toxicity(model: FactorizationMachine, text_column: str = "text") -> Column:

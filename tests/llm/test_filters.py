@@ -83,6 +83,14 @@ def test_pairs_of_terms_are_learned():
     assert (toxicity.sigmoid(model.margins(owner, term, 4)[0]) > 0.5).tolist() == [False, False, True, False]
 
 
+def test_pairs_of_terms_are_learned_from_documents(spark, frame):
+    # Made-up labels: either word is harmless alone, and both together are toxic.
+    texts = ["lout", "folk", "lout folk", "tree"]
+    docs = frame(texts * 50)
+    model = toxicity.train(docs, docs.select("doc_id", (F.col("doc_id") % 4 == 2).cast("int").alias("toxic")))
+    assert (model.score([t.encode() for t in texts]) > 0.5).tolist() == [False, False, True, False]
+
+
 def test_license_scan(spark, frame):
     model = licenses.train(spark)
     texts = ["A story.\nReleased under the MIT License.\nThe end", "Licensed under the Apache License, Version 2.0", None, "",
