@@ -3,7 +3,7 @@
 Paragraphs are the lines of a text.  A logistic regression over word pairs and
 triples tells licence families apart.  A family is reported if its probability
 passes a threshold calibrated on phrases left out of training, and if enough of
-one of the family's notices really stands in the paragraph.
+one of the family's notices, or all of one of its names, really stands in the paragraph.
 """
 
 from __future__ import annotations
@@ -51,6 +51,21 @@ NOTICES = {
     "public-domain": ["This work is in the public domain", "Dedicated to the public domain under CC0 1.0",
                       "This is free and unencumbered software released into the public domain"],
 }
+#: Names and headings that declare a family by themselves; all of one must stand in a paragraph.
+NAMES = {
+    "agpl": ["GNU Affero General Public License", "GNU AGPL", "AGPL v3", "AGPLv3 License", "AGPL 3.0", "Licensed under AGPL", "Licensed under the AGPL"],
+    "apache-2.0": ["Apache License", "Apache 2.0", "Licensed under Apache", "Apache Software License"],
+    "bsd": ["BSD License", "BSD 3 Clause", "BSD 2 Clause", "Licensed under BSD", "New BSD License"],
+    "cc-by": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0", "Creative Commons Attribution 3.0"],
+    "cc-by-nc": ["CC BY NC", "Creative Commons Attribution NonCommercial"],
+    "cc-by-sa": ["CC BY SA", "Creative Commons Attribution ShareAlike"],
+    "gpl": ["GNU General Public License", "GNU GPL", "GPL v3", "GPL v2", "GPL 3.0", "GPL 2.0", "GPLv3 License", "GPLv2 License",
+            "Licensed under GPL", "Licensed under the GPL", "GPL License"],
+    "lgpl": ["GNU Lesser General Public License", "GNU LGPL", "LGPL v3", "LGPL 3.0", "LGPL 2.1", "Licensed under LGPL", "Licensed under the LGPL"],
+    "mit": ["MIT License", "Licensed under MIT", "License MIT", "MIT Licensed", "MIT OR Apache", "MIT Apache", "0 OR MIT"],
+    "mpl-2.0": ["Mozilla Public License", "MPL 2.0", "Licensed under MPL"],
+    "public-domain": ["CC0 1.0", "The Unlicense", "Public domain dedication"],
+}
 #: Sentences that share words with notices and declare no licence.
 OTHER = [
     "The driver lost his license after the accident", "A fishing license is required at the lake", "She studied at MIT",
@@ -93,18 +108,19 @@ class LicenseModel:
 
 
 def train(spark: SparkSession) -> LicenseModel:
-    """Fit on the notices and the other sentences.
+    """Fit on the notices, the names and the other sentences.
 
     Every second phrase is first held back to set the threshold: half way
     between the most certain mistake on them and the certainty of the correct
     family in the middle of the rest.  The final model learns from all phrases.
     """
     families = [UNKNOWN, *NOTICES]
-    phrases = [(float(families.index(f)), text) for f, texts in NOTICES.items() for text in texts]
-    phrases += [(0.0, text) for text in OTHER]
-    rows = spark.createDataFrame([(i, y, t) for i, (y, t) in enumerate(phrases)], "i int, label double, text string").coalesce(1)
+    phrases = [(float(families.index(f)), text, whole) for f in NOTICES
+               for whole, texts in ((False, NOTICES[f]), (True, NAMES.get(f, []))) for text in texts]
+    phrases += [(0.0, text, False) for text in OTHER]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(phrases)], "i int, label double, text string, whole boolean").coalesce(1)
     rows = with_grams(rows, "text")
-    notices = rows.where("label > 0").select("label", F.array_distinct("grams").alias("template"))
+    notices = rows.where("label > 0").select("label", "whole", F.array_distinct("grams").alias("template"))
     known = notices.select(F.explode("template").alias("gram")).distinct().where(
         F.size(F.array_except(F.split("gram", " "), F.array(*map(F.lit, COMMON)))) > 0).orderBy("gram").collect()
     vocabulary = CountVectorizerModel.from_vocabulary([r["gram"] for r in known], "grams", "features", binary=True)
@@ -141,10 +157,9 @@ def paragraphs_with_licenses(docs: DataFrame, model: LicenseModel, min_template:
     names = F.array(*map(F.lit, model.families))
     scored = scored.withColumn("probability", vector_to_array("probability")[F.col("prediction").cast("int")])
     scored = scored.where((F.col("prediction") > 0) & (F.col("probability") >= model.threshold))
-    shares = [F.when(F.col("prediction") == r["label"],
-                     F.size(F.array_intersect("grams", F.array(*map(F.lit, r["template"])))) / len(r["template"]))
-              for r in templates]
-    scored = scored.withColumn("template_share", F.greatest(*shares)).where(F.col("template_share") >= min_template)
+    share = lambda r: F.size(F.array_intersect("grams", F.array(*map(F.lit, r["template"])))) / len(r["template"])
+    shares = [F.when((F.col("prediction") == r["label"]) & (share(r) >= (1.0 if r["whole"] else min_template)), share(r)) for r in templates]
+    scored = scored.withColumn("template_share", F.greatest(*shares)).where("template_share is not null")
     return scored.select(id_column, "paragraph", names[F.col("prediction").cast("int")].alias("license"), "probability", "template_share")
 
 

@@ -103,6 +103,14 @@ def test_license_scan(spark, frame):
     assert licenses.scan(docs.limit(0), model).count() == 0
 
 
+def test_short_names_declare_a_license(spark, frame):
+    texts = {"MIT License": ["mit"], "Licensed under MIT": ["mit"], "licensed under Apache-2.0": ["apache-2.0"],
+             "GNU General Public License v3.0": ["gpl"], "GNU Lesser General Public License": ["lgpl"], "BSD 3-Clause License": ["bsd"],
+             "CC BY 4.0": ["cc-by"], "CC BY-NC-SA 4.0": ["cc-by-nc"], "Ungte mit.": []} | {text: [] for text in licenses.OTHER}
+    found = {r.doc_id: r.licenses for r in licenses.scan(frame(list(texts)), licenses.train(spark)).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def slow_overlap(docs: list[dict], items: list[dict]) -> list[tuple]:
     windows = []
     for item in items:
