@@ -140,7 +140,11 @@ def train(spark: SparkSession) -> LicenseModel:
 
 def paragraphs_with_licenses(docs: DataFrame, model: LicenseModel, min_template: float = 0.6,
                              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Rows (id, paragraph, license, probability, template_share) of all paragraphs that declare a licence.
+    """Rows (id, paragraph, license, probability, template_share), one for each licence that a paragraph declares.
+
+    Each family is judged by itself, on the pairs and triples that its own
+    notices and names have, so one licence doesn't hide another.  At least one of
+    them must be of no other family.
 
     A paragraph without any known pair or triple can only be of the unknown
     class.  The others are few, and are written before the classifier reads
@@ -153,13 +157,27 @@ def paragraphs_with_licenses(docs: DataFrame, model: LicenseModel, min_template:
     lines = with_grams(lines, "paragraph").withColumn("grams", F.array_intersect("grams", strings({g for r in templates for g in r["template"]})))
     lines = lines.where(F.arrays_overlap("grams", strings(model.vocabulary.vocabulary)))
     lines = write_table(lines, new_output_dir(docs.sparkSession, "paragraphs"))
-    scored = model.classifier.transform(model.vocabulary.transform(lines))
+    owners = {}
+    for t in templates:
+        for gram in t["template"]:
+            owners.setdefault(gram, set()).add(t["label"])
+    share = lambda t: F.size(F.array_intersect("grams", strings(t["template"]))) / len(t["template"])
+    families = []
+    for label in sorted({t["label"] for t in templates}):
+        of = [t for t in templates if t["label"] == label]
+        grams = {g for t in of for g in t["template"]}
+        best = F.greatest(*[F.when(share(t) >= (1.0 if t["whole"] else min_template), share(t)) for t in of], F.lit(None).cast("double"))
+        own = F.arrays_overlap("grams", strings({g for g in grams if owners[g] == {label}}))
+        families.append(F.when(own & best.isNotNull(), F.struct(
+            F.lit(label).alias("label"), best.alias("share"), F.array_intersect("grams", strings(grams)).alias("grams"))))
+    found = lines.select(id_column, "paragraph", F.explode(F.array_compact(F.array(*families))).alias("found"))
+    found = found.select(F.struct(id_column, "paragraph").alias("line"), F.col("found.label").alias("family"),
+                         F.col("found.share").alias("template_share"), F.col("found.grams").alias("grams"))
+    scored = model.classifier.transform(model.vocabulary.transform(found))
     names = F.array(*map(F.lit, model.families))
     scored = scored.withColumn("probability", vector_to_array("probability")[F.col("prediction").cast("int")])
-    scored = scored.where((F.col("prediction") > 0) & (F.col("probability") >= model.threshold))
-    share = lambda r: F.size(F.array_intersect("grams", F.array(*map(F.lit, r["template"])))) / len(r["template"])
-    shares = [F.when((F.col("prediction") == r["label"]) & (share(r) >= (1.0 if r["whole"] else min_template)), share(r)) for r in templates]
-    scored = scored.withColumn("template_share", F.greatest(*shares)).where("template_share is not null")
+    scored = scored.where((F.col("prediction") == F.col("family")) & (F.col("probability") >= model.threshold))
+    scored = scored.select("line.*", "prediction", "probability", "template_share")
     return scored.select(id_column, "paragraph", names[F.col("prediction").cast("int")].alias("license"), "probability", "template_share")
 
 

@@ -111,6 +111,16 @@ def test_short_names_declare_a_license(spark, frame):
     assert found == dict(enumerate(texts.values()))
 
 
+def test_all_licenses_of_a_line_are_found(spark, frame):
+    both = ["apache-2.0", "mit"]
+    texts = {"Apache License, Version 2.0 or the MIT License": both, "MIT OR Apache-2.0": both,
+             "A story. Released under the MIT License. More of it. This work is licensed under CC BY-SA 4.0. The end": ["cc-by-sa", "mit"],
+             "This work is licensed under the GNU General Public License, version 3.": ["gpl"],
+             "Licensed under the GNU Lesser General Public License, version 3": ["lgpl"], "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc"]}
+    found = {r.doc_id: r.licenses for r in licenses.scan(frame(list(texts)), licenses.train(spark)).collect()}
+    assert found == dict(enumerate(texts.values()))
+
+
 def slow_overlap(docs: list[dict], items: list[dict]) -> list[tuple]:
     windows = []
     for item in items:
