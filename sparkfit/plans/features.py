@@ -202,13 +202,13 @@ def head_accuracy(table: DataFrame, head: Head) -> DataFrame:
                   .withColumn("accuracy", F.col("n_correct") / F.col("n")))
 
 
-def card_head_accuracy(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, **kw) -> DataFrame:
-    """Train the head by mini-batch Adam on stored features, then report its top-1 accuracy
+def card_head_accuracy(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT, max_iter: int = 100) -> DataFrame:
+    """Train the head by full-batch L-BFGS on stored features, then report its top-1 accuracy
     on every split (rows of classes outside the training dictionary are left out)."""
     table, index = labelled_features(spark, tables_dir, root)
     train = table.where(F.col("split") == "train")
-    fit = classification.fit_softmax(train, "image_path", index.count(), DIM, **kw)
-    return head_accuracy(table.where(F.col("label").isNotNull()), fit.head)
+    head = classification.fit_softmax_lbfgs(train, index.count(), max_iter=max_iter)
+    return head_accuracy(table.where(F.col("label").isNotNull()), head)
 
 
 def card_test_confusion(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT,

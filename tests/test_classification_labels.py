@@ -160,3 +160,12 @@ def test_logits_match_numpy(spark):
     got = {r["image_path"]: r["logits"] for r in classification.predict_logits(df, Head(w, b)).collect()}
     assert got.keys() == x.keys()
     assert all(np.allclose(got[k], w @ np.array(v) + b) for k, v in x.items())
+
+
+def test_head_accuracy_trains_on_all_rows_at_once(spark, small, monkeypatch):
+    from sparkfit.operators import classification
+    from sparkfit.plans.features import card_head_accuracy
+
+    monkeypatch.delattr(classification, "fit_softmax")  # it takes all rows through one task at a time
+    got = {r["split"]: r["accuracy"] for r in card_head_accuracy(spark, small).collect()}
+    assert got["train"] > 0.95
