@@ -14,7 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfit.llm import bpe, decontamination, licenses, quality, simhash, substring_dedup, token_counts, token_frames, toxicity, warc
+from sparkfit.llm import (
+    bpe, decontamination, licenses, quality, simhash, substring_dedup, token_counts, token_frames, toxicity, vector_search, warc,
+)
 from sparkfit.session import new_output_dir, table_path
 
 
@@ -113,3 +115,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the licence families that each document declares."""
     return licenses.scan(table(spark, tables_dir, "documents"), licenses.train(spark))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the ten nearest vectors of every hundredth one among all others."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10, scale=1024)
