@@ -28,7 +28,7 @@ from sparkfit.llm.shared_files import locate, new_file
 from sparkfit.session import new_output_dir, write_table
 
 #: A node is crowded if it has more than CROWD conversations, or more if there would be over CROWDED_NODES of them.
-CROWD, CROWDED_NODES = 1000, 50_000
+CROWD, CROWDED_NODES = 100, 50_000
 #: Messages that a queue holds in memory, and messages that are written and read at once.
 QUEUED, PAGE = 200_000, 10_000
 NODE = ["depth", "key", "key2"]
