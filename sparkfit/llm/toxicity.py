@@ -8,10 +8,13 @@ every possible pair.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,8 @@ from sparkfit.session import new_output_dir, write_table
 TRAINING_ROWS = 20_000
 #: Beside each word, its beginnings of so many bytes are terms, so that all forms of a word count together.
 BEGINNINGS = (4, 5, 6, 7)
+#: Terms are told apart by so many hash values, which bounds the size of a model on any corpus.
+BUCKETS = 1 << 18
 
 
 def terms_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +38,7 @@ def terms_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         starts = words.starts[longer]
         owners.append(owners[0][longer])
         hashes.append(~word_hashes(words.data, starts, starts + size))
-    return np.concatenate(owners), np.concatenate(hashes)
+    return np.concatenate(owners), np.concatenate(hashes) % np.uint64(BUCKETS)
 
 
 @dataclass
@@ -81,8 +86,8 @@ def frequent_terms(rows: DataFrame, min_texts: int = 5) -> np.ndarray:
     Labels play no part: a term that tells nothing alone may do so beside another.
     """
     counted = rows.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    found = counted.where(F.col("n") >= min_texts).select("term").toPandas()["term"]
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+    found = counted.where(F.col("n") >= min_texts).select("term").toArrow()["term"]
+    return np.sort(found.to_numpy().view(np.uint64))
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, **options) -> FactorizationMachine:
@@ -135,17 +140,17 @@ def choose_and_fit(terms: np.ndarray, texts: list[np.ndarray], labels: np.ndarra
     The penalty that silences all other terms also makes the weights of the chosen ones too small.
     """
     chosen = np.isin(terms, fit_known(terms, texts, labels, penalty=penalty).terms, assume_unique=True)
-    at = np.cumsum(chosen) - 1
+    at = np.cumsum(chosen, dtype=np.int32) - np.int32(1)
     return fit_known(terms[chosen], [at[t[chosen[t]]] for t in texts], labels, penalty=penalty / 10)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> FactorizationMachine:
     """Fit on labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    Uses up to ``max_rows`` labels, the first by a hash of the id, so the sample
-    is small enough to send to every task.  Its terms are counted in Spark, and
-    only the frequent ones reach the driver, as 32-bit indices.  Null labels and
-    ids are left out; a null text has no terms.
+    Uses up to ``max_rows`` labels, the first by a hash of the id, so one task can
+    fit the model; the driver gets no more than the frequent terms and the fitted
+    weights, at most ``BUCKETS`` of each.  Null labels and ids are left out; a null
+    text has no terms.
     """
     sample = labels.select("doc_id", "toxic").where("toxic is not null and doc_id is not null")
     sample = sample.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
@@ -155,17 +160,23 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
         return pd.Series([np.unique(terms_of([t or b""])[1]).view(np.int64) for t in texts])
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), "doc_id")
-    rows = write_table(texts.select(distinct_terms("text").alias("terms"), "toxic"), new_output_dir(docs.sparkSession, "terms"))
+    rows = write_table(texts.select(distinct_terms("text").alias("terms"), F.col("toxic").cast("long")), new_output_dir(docs.sparkSession, "terms"))
     frequent = frequent_terms(rows)
 
-    @F.pandas_udf("binary")  # in an array column, each number would become an object on the driver
-    def indices(terms: pd.Series) -> pd.Series:
-        hashes = [t.view(np.uint64) for t in terms]
-        at = [np.searchsorted(frequent[:-1], h) for h in hashes]
-        return pd.Series([a[frequent[a] == h].astype(np.int32).tobytes() if len(frequent) else b"" for a, h in zip(at, hashes, strict=True)])
-
-    known = rows.select(indices("terms").alias("terms"), "toxic").toPandas()
-    return choose_and_fit(frequent, [np.frombuffer(t, np.int32) for t in known["terms"]], known["toxic"].to_numpy())
+    def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, toxic, places = [], [], np.full(BUCKETS, -1, np.int32)
+        places[frequent] = np.arange(len(frequent))
+        for batch in batches:
+            toxic.append(batch["toxic"].to_numpy())
+            for terms in batch["terms"]:
+                place = places[terms.values.to_numpy()]
+                known.append(place[place >= 0])
+        model = choose_and_fit(frequent, known, np.concatenate([np.empty(0, np.int64), *toxic]))
+        yield pa.RecordBatch.from_pylist([{"model": pickle.dumps(model)}])
+
+    # Without a shuffle, the rows keep their order, so a repeated run fits the same model.
+    fitted = rows.coalesce(1).mapInArrow(fit_rows, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else choose_and_fit(frequent, [], np.empty(0))
 
 
 def toxicity(model: FactorizationMachine, text_column: str = "text") -> Column:
