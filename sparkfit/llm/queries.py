@@ -8,10 +8,8 @@ to store and compare between runs.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfit.llm import (
@@ -30,21 +28,12 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def crc32(data: Column) -> Column:
-    """Unsigned CRC-32 of a binary column."""
-    @F.pandas_udf("long")
-    def checksum(values: pd.Series) -> pd.Series:
-        return values.map(zlib.crc32)
-
-    return checksum(data)
-
-
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as framed token files, each document ended by id 0, and checksum what is read back."""
     folder = new_output_dir(spark, "tokens")
     index = token_frames.write_tokens(table(spark, tables_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     read = token_frames.read_tokens(token_frames.with_corpus_start(index))
-    return read.select("doc_id", "start", "n_tokens", crc32(F.col("ids")).alias("ids_crc32"))
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

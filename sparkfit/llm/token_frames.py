@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -165,29 +166,29 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     first; rows of equal ids stay side by side in any order.  Other columns are
     not read.  An empty table gives an empty index and no files.
     """
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         cache, writer, offset = library_encoder(tokenizer_path), None, 0
         for batch in batches:
-            for i in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[i:i + TEXTS_AT_ONCE]
+            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(i, TEXTS_AT_ONCE)
                 if writer is None:
                     uri, stream = new_file(os.path.join(folder, "files"), ".zst")
                     writer = FrameWriter(stream, frame_bytes)
-                encoded = [ids + end for ids in cache.encode([t or "" for t in part.iloc[:, 1]])]
-                for ids in encoded:
-                    writer.write(ids)
-                counts = np.array([len(ids) // 4 for ids in encoded], np.int64)
-                yield pd.DataFrame({id_column: part.iloc[:, 0].array, "file": uri,
-                                    "file_order": TaskContext.get().partitionId(),
-                                    "offset": offset + np.cumsum(counts) - counts, "n_tokens": counts})
+                counts = np.zeros(part.num_rows, np.int64)
+                for j, ids in enumerate(cache.encode([t or "" for t in part[1].to_pylist()])):
+                    writer.write(ids + end)
+                    counts[j] = len(ids + end) // 4
+                yield pa.RecordBatch.from_pydict({
+                    id_column: part[0], "file": [uri] * len(counts), "file_order": np.full(len(counts), TaskContext.get().partitionId(), np.int32),
+                    "offset": offset + np.cumsum(counts) - counts, "n_tokens": counts})
                 offset += int(counts.sum())
         if writer is not None:
             writer.close()
 
     ordered = docs.select(id_column, text_column).repartitionByRange(id_column).sortWithinPartitions(id_column)
     kind = ordered.schema[0].dataType.simpleString()
-    index = ordered.mapInPandas(
+    index = ordered.mapInArrow(
         write, f"`{id_column}` {kind}, file string, file_order int, offset long, n_tokens long")
     return write_table(index, os.path.join(folder, "index"))
 
