@@ -107,6 +107,25 @@ def iqr_outliers(df: DataFrame, key: str, cols: Sequence[str], k: float = 1.5,
     return df.select(F.col(key), F.inline(rows)).where(beyond)
 
 
+def nth_smallest(df: DataFrame, col: str, n: int, buckets: int = 1024, sortable: int = 10_000) -> float:
+    """The exact ``n``-th smallest of the finite values of a column, ``n`` from 1 to their number.
+
+    Counts rows in equal ranges of values, and goes on with the range that holds
+    the value until it is small enough to sort, so no large set is ever sorted.
+    """
+    values = df.select(F.col(col).alias("v"))
+    low, high, left = values.agg(F.min("v"), F.max("v"), F.count("v")).first()
+    while left > sortable and low < high:
+        bucket = F.floor((F.col("v") - low) / (high - low) * buckets)
+        for part in values.groupBy(bucket.alias("b")).agg(F.count("v"), F.min("v"), F.max("v")).orderBy("b").collect():
+            _, left, low, high = part
+            if n <= left:
+                break
+            n -= left
+        values = values.where(F.col("v").between(low, high))
+    return low if low == high else values.orderBy("v").limit(n).collect()[-1]["v"]
+
+
 def distinct_estimate(df: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
     """Exact row count and a HyperLogLog++ estimate of distinct keys, in one pass."""
     return df.agg(F.count(F.lit(1)).alias("n_rows"),

@@ -9,11 +9,12 @@ table is scanned once instead of once per step.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sparkfit.functions.columns import all_finite
@@ -38,27 +39,56 @@ class Moments:
     yy: float       # E[y^2]
 
 
+def moment_sums(df: DataFrame, features: Sequence[str], target: str, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., n, sums): the row count and all products of (features, 1, target), summed up per group.
+
+    ``sums`` is the upper triangle of the matrix of products, row by row.  Sums of
+    parts add up to the sums of the whole, so they can be stored and merged.
+    """
+    cols = [F.col(c) for c in features] + [F.lit(1.0), F.col(target)]
+    products = [F.coalesce(F.sum(a * b), F.lit(0.0)) for i, a in enumerate(cols) for b in cols[i:]]
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.array(*products).alias("sums"))
+
+
+def merged_moments(rows: Iterable[Row]) -> Moments | None:
+    """The moments of all rows behind some results of ``moment_sums``; None without any."""
+    rows = [r for r in rows if r["n"]]
+    if not rows:
+        return None
+    n = sum(r["n"] for r in rows)
+    triangle = np.array([math.fsum(values) for values in zip(*[r["sums"] for r in rows], strict=True)]) / n
+    size = (math.isqrt(8 * len(triangle) + 1) - 1) // 2
+    full = np.zeros((size, size))
+    full[np.triu_indices(size)] = triangle
+    full += np.triu(full, 1).T
+    return Moments(n=n, xx=full[:-1, :-1], xy=full[:-1, -1], yy=float(full[-1, -1]))
+
+
 def moments(df: DataFrame, features: Sequence[str], target: str) -> Moments:
     """E[x x'], E[x y] and E[y^2] in one aggregation (partial sums on each partition)."""
-    cols = [F.col(c) for c in features] + [F.lit(1.0)]
-    d1 = len(cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(d1):
-        for j in range(i, d1):
-            aggs.append(F.sum(cols[i] * cols[j]).alias(f"xx_{i}_{j}"))
-        aggs.append(F.sum(cols[i] * F.col(target)).alias(f"xy_{i}"))
-    aggs.append(F.sum(F.col(target) * F.col(target)).alias("yy"))
-    row = df.agg(*aggs).collect()[0]
-    n = int(row["n"])
-    if n == 0:
+    found = merged_moments(moment_sums(df, features, target).collect())
+    if found is None:
         raise ValueError("no training rows")
-    xx = np.zeros((d1, d1))
-    xy = np.zeros(d1)
-    for i in range(d1):
-        for j in range(i, d1):
-            xx[i, j] = xx[j, i] = row[f"xx_{i}_{j}"] / n
-        xy[i] = row[f"xy_{i}"] / n
-    return Moments(n=n, xx=xx, xy=xy, yy=row["yy"] / n)
+    return found
+
+
+def ridge_on_moments(m: Moments, penalty: float = 0.0) -> np.ndarray:
+    """(weights..., bias) in the columns' own units that minimise mean squared error + penalty * |weights|^2.
+
+    The penalty applies to weights between standardised columns (population
+    deviation, or 1 for a constant column), and not to the bias.  Without a
+    penalty, dependent columns get the smallest of the equally good weights.
+    """
+    mean, target_mean = m.xx[:-1, -1], m.xy[-1]
+    spread = m.xx[:-1, :-1] - np.outer(mean, mean)
+    # What rounding leaves of a constant column's variance is no variance.
+    varies = np.diag(spread) > 1e-12 * np.maximum(np.diag(m.xx)[:-1], 1e-300)
+    scale = np.where(varies, np.sqrt(np.where(varies, np.diag(spread), 1.0)), 1.0)
+    spread = np.where(np.outer(varies, varies), spread / np.outer(scale, scale), 0.0)
+    shared = np.where(varies, (m.xy[:-1] - mean * target_mean) / scale, 0.0)
+    target_scale = math.sqrt(max(m.yy - target_mean ** 2, 0.0)) or 1.0
+    weights = np.linalg.lstsq(spread + penalty * np.eye(len(mean)), shared / target_scale, rcond=None)[0] * target_scale / scale
+    return np.append(weights, target_mean - weights @ mean)
 
 
 def mse_from_moments(m: Moments, theta: np.ndarray) -> float:

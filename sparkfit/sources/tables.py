@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfit.session import table_path
@@ -52,11 +59,35 @@ def check_schema(actual: T.StructType, declared: T.StructType, where: str) -> No
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def different_layouts(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """One of the Parquet files for each set of columns and types that occurs among them.
+
+    Tasks read the footers.  A file in a store that only Spark can open counts as a
+    layout of its own.
+    """
+    def layouts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for uri in batch["file"]:
+                try:
+                    system, path = fs.FileSystem.from_uri(uri)
+                except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):  # no such kind of store
+                    found.append(uri)
+                else:
+                    found.append(pq.read_schema(path, filesystem=system).to_string(show_schema_metadata=False, show_field_metadata=False))
+            yield batch.assign(layout=found)
+
+    listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
+    found = listed.mapInPandas(layouts, "file string, layout string").groupBy("layout").agg(F.min("file").alias("file"))
+    return sorted(r["file"] for r in found.collect())
+
+
 def load_table(spark: SparkSession, path: str, format: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
     """Load a table; with ``schema``, validate the stored schema before any row is read.
 
-    The check reads only file footers (Parquet) or the header, so a mismatch
-    fails the job before a task scans data.  Only declared columns are kept.
+    The check reads only the header (CSV) or the footers of all files (Parquet), so
+    one file that lacks a column fails the job before a task scans data, whichever
+    file it is.  Only declared columns are kept.
     """
     reader = spark.read.format(format)
     if format == "csv":
@@ -66,6 +97,10 @@ def load_table(spark: SparkSession, path: str, format: str = "parquet", schema:
     df = reader.load(path)
     if schema is not None:
         check_schema(df.schema, schema, path)
+        files = df.inputFiles() if format == "parquet" else []
+        if len(files) > 1:
+            for file in different_layouts(spark, files):
+                check_schema(reader.load(file).schema, schema, file)
         df = df.select(*[f.name for f in schema.fields])
     return df
 

@@ -53,7 +53,8 @@ def _file_sink(df: DataFrame, out: str, checkpoint: str, available_now: bool = T
     return writer.start(out)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a query has processed everything available; raise what stopped it otherwise."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -74,7 +75,7 @@ def districts_stream_dedup(spark: SparkSession, source_dir: str, output_dir: str
                            table: str = "districts") -> DataFrame:
     """One row per district from a stream of deliveries; returns the output table."""
     out = output_dir or new_output_dir(spark, "districts_stream_dedup")
-    _run(start_districts_stream_dedup(spark, source_dir, out, table))
+    run_to_end(start_districts_stream_dedup(spark, source_dir, out, table))
     return spark.read.parquet(os.path.join(out, "districts"))
 
 
@@ -98,7 +99,7 @@ def house_value_stream_scoring(spark: SparkSession, source_dir: str, weights: Ma
                                table: str = "districts") -> DataFrame:
     """Predictions for every district of the stream, each once; returns the output table."""
     out = output_dir or new_output_dir(spark, "house_value_stream_scoring")
-    _run(start_house_value_stream_scoring(spark, source_dir, out, weights, bias, params, table))
+    run_to_end(start_house_value_stream_scoring(spark, source_dir, out, weights, bias, params, table))
     return spark.read.parquet(os.path.join(out, "predictions"))
 
 
@@ -136,7 +137,7 @@ def card_image_stream_ingest(spark: SparkSession, source_dir: str, output_dir: s
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ingest of the card tree listing; returns the current decoded image table."""
     out = output_dir or new_output_dir(spark, "card_image_ingest")
-    _run(start_card_image_stream_ingest(spark, source_dir, out, root, table,
+    run_to_end(start_card_image_stream_ingest(spark, source_dir, out, root, table,
                                         max_files_per_trigger=max_files_per_trigger))
     return publish_images(spark, out)
 
@@ -174,7 +175,7 @@ def image_stream_class_counts(spark: SparkSession, source_dir: str, output_dir:
                               root: str = DEFAULT_ROOT, table: str = "image_files") -> DataFrame:
     """Counts of current image files per split and class after the whole stream."""
     out = output_dir or new_output_dir(spark, "image_stream_class_counts")
-    _run(start_image_stream_class_counts(spark, source_dir, out, root, table))
+    run_to_end(start_image_stream_class_counts(spark, source_dir, out, root, table))
     return latest_counts(spark, out)
 
 
@@ -216,5 +217,5 @@ def image_feature_stream_upsert(spark: SparkSession, source_dir: str, output_dir
                                 table: str = "image_features") -> DataFrame:
     """Feature store after the whole stream: newest valid extraction per image path."""
     out = output_dir or new_output_dir(spark, "image_feature_stream_upsert")
-    _run(start_image_feature_stream_upsert(spark, source_dir, out, table))
+    run_to_end(start_image_feature_stream_upsert(spark, source_dir, out, table))
     return publish_feature_store(spark, out)
