@@ -182,9 +182,10 @@ def transform_images(df: DataFrame, size: tuple[int, int] = (128, 128), content_
 
 
 def grid_features(df: DataFrame, size: tuple[int, int] = (128, 128), grid: int = 2,
-                  content_col: str = "content") -> DataFrame:
+                  content_col: str = "content", only_decodable: bool = True) -> DataFrame:
     """Pooling stand-in backbone: decode, resize, scale to [0, 1], then the mean of each
-    channel over each cell of a grid x grid split (3 * grid^2 features).  Undecodable files are dropped."""
+    channel over each cell of a grid x grid split (3 * grid^2 features).  Undecodable files are
+    dropped, or get NULL features without ``only_decodable``."""
     oh, ow = size
 
     def compute(part):
@@ -192,7 +193,7 @@ def grid_features(df: DataFrame, size: tuple[int, int] = (128, 128), grid: int =
         for im in _decoded(part.column(part.schema.get_field_index(content_col)).to_pylist()):
             if im is None:
                 feats.append(None)
-                keep.append(False)
+                keep.append(not only_decodable)
             else:
                 values = imaging.to_tensor(imaging.resize_rgb(im, oh, ow))
                 feats.append(imaging.grid_channel_means(values, oh, ow, grid))

@@ -145,6 +145,19 @@ def card_feature_extraction(spark: SparkSession, tables_dir: str, root: str = DE
     return write_table(feats, output_dir or new_output_dir(spark, "card_features"))
 
 
+def card_network_features(spark: SparkSession, tables_dir: str, model_path: str, root: str = DEFAULT_ROOT,
+                          output_dir: str | None = None) -> DataFrame:
+    """Run a network kept in an ONNX file over every current, decodable card image; returns the written features.
+
+    The network takes (N, 3, 128, 128) images with values from 0 to 1.  Each image is
+    decoded, resized and scored in one stage, so no pixels are stored or shuffled
+    after that.
+    """
+    files = current_image_files(spark, tables_dir, root).select("path", "split", "class_name", "content")
+    features_ = images.embed_images(files, inference.onnx_backbone(spark, model_path))
+    return write_table(features_, output_dir or new_output_dir(spark, "card_network_features"))
+
+
 def image_feature_drift(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT,
                         backbone: inference.BackboneFactory | None = None) -> DataFrame:
     """Per class: the mean feature vector of a fresh extraction over the current images against
