@@ -25,8 +25,10 @@ from sparkfit.session import new_output_dir, write_table
 TRAINING_ROWS = 20_000
 #: Beside each word, its beginnings of so many bytes are terms, so that all forms of a word count together.
 BEGINNINGS = (4, 5, 6, 7)
-#: Terms are told apart by so many hash values, which bounds the size of a model on any corpus.
-BUCKETS = 1 << 18
+#: Vectors learn at this share of the pace of weights: in texts of many terms their products would grow out of bounds.
+PAIR_PACE = 0.1
+#: Steps after which terms without a weight or vector are given up.
+CHOOSING_STEPS = 80
 
 
 def terms_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +40,7 @@ def terms_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         starts = words.starts[longer]
         owners.append(owners[0][longer])
         hashes.append(~word_hashes(words.data, starts, starts + size))
-    return np.concatenate(owners), np.concatenate(hashes) % np.uint64(BUCKETS)
+    return np.concatenate(owners), np.concatenate(hashes)
 
 
 @dataclass
@@ -127,6 +129,7 @@ def fit_known(terms: np.ndarray, texts: list[np.ndarray], labels: np.ndarray, fa
         slope = np.concatenate([[error.sum()], np.bincount(term, on_pair, size), *slopes])
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
         pace = rate * (1 - step / (steps + 1)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
+        pace[size + 1:] *= PAIR_PACE
         values = values - pace * first / (1 - 0.9 ** step)
         values[1:] = np.sign(values[1:]) * np.maximum(np.abs(values[1:]) - pace[1:] * penalty, 0)
     fitted = model()
@@ -139,7 +142,7 @@ def choose_and_fit(terms: np.ndarray, texts: list[np.ndarray], labels: np.ndarra
 
     The penalty that silences all other terms also makes the weights of the chosen ones too small.
     """
-    chosen = np.isin(terms, fit_known(terms, texts, labels, penalty=penalty).terms, assume_unique=True)
+    chosen = np.isin(terms, fit_known(terms, texts, labels, steps=CHOOSING_STEPS, penalty=penalty).terms, assume_unique=True)
     at = np.cumsum(chosen, dtype=np.int32) - np.int32(1)
     return fit_known(terms[chosen], [at[t[chosen[t]]] for t in texts], labels, penalty=penalty / 10)
 
@@ -148,9 +151,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     """Fit on labelled documents: ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     Uses up to ``max_rows`` labels, the first by a hash of the id, so one task can
-    fit the model; the driver gets no more than the frequent terms and the fitted
-    weights, at most ``BUCKETS`` of each.  Null labels and ids are left out; a null
-    text has no terms.
+    fit the model; the driver gets only the hashes of the sample's frequent terms and
+    the fitted weights.  Null labels and ids are left out; a null text has no terms.
     """
     sample = labels.select("doc_id", "toxic").where("toxic is not null and doc_id is not null")
     sample = sample.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_rows)
@@ -164,13 +166,13 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     frequent = frequent_terms(rows)
 
     def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, toxic, places = [], [], np.full(BUCKETS, -1, np.int32)
-        places[frequent] = np.arange(len(frequent))
+        known, toxic = [], []
         for batch in batches:
             toxic.append(batch["toxic"].to_numpy())
             for terms in batch["terms"]:
-                place = places[terms.values.to_numpy()]
-                known.append(place[place >= 0])
+                hashes = terms.values.to_numpy().view(np.uint64)
+                place = np.searchsorted(frequent[:-1], hashes)
+                known.append(place[frequent[place] == hashes].astype(np.int32) if len(frequent) else place[:0])
         model = choose_and_fit(frequent, known, np.concatenate([np.empty(0, np.int64), *toxic]))
         yield pa.RecordBatch.from_pylist([{"model": pickle.dumps(model)}])
 
