@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfit.functions.columns import seeded_hash
-from sparkfit.operators import positions, profiling, regression
+from sparkfit.operators import nearby, positions, profiling, regression, scaling
 from sparkfit.plans.tabular import usable_districts
 from sparkfit.session import new_output_dir, write_table
 from sparkfit.sources.tables import DISTRICT_FEATURES, DISTRICT_KEY, DISTRICT_NUMERIC, DISTRICT_TARGET, load_districts
@@ -102,3 +102,41 @@ def house_value_intervals(spark: SparkSession, tables_dir: str, share: float = 0
     write_table(predictions.agg(F.count("*").alias("n"), F.avg(F.expr("cast(actual between lower and upper as double)")).alias("covered")),
                 os.path.join(out, "coverage"))
     return predictions
+
+
+def house_value_neighbour_regression(spark: SparkSession, tables_dir: str, k: int = 10, seed: int = 42,
+                                     output_dir: str | None = None) -> DataFrame:
+    """The house value regression with the mean value of the ``k`` nearest training districts as a further feature.
+
+    A linear model can't learn from coordinates that a coast or a city is dear;
+    the neighbours' values tell it.  A district is never its own neighbour, and test
+    districts are nobody's, so no value that is to be predicted leaks into a feature.
+    Distances weigh a degree of latitude 5 and one of longitude 4, roughly their
+    lengths at the districts' latitude.  A district without neighbours gets the mean
+    of all districts.
+
+    Writes ``quarantine`` (problem values), ``scaler``, ``model``, ``test_mse`` (in
+    standardised units), and returns the written ``predictions``: block_id, actual,
+    neighbour_value and predicted in original units.
+    """
+    out = output_dir or new_output_dir(spark, "house_value_neighbour_regression")
+    write_table(profiling.value_problems(load_districts(spark, tables_dir), DISTRICT_KEY, DISTRICT_NUMERIC).distinct(),
+                os.path.join(out, "quarantine"))
+    usable = write_table(usable_districts(spark, tables_dir), os.path.join(out, "usable"))
+    split = positions.train_test_split(usable, DISTRICT_KEY, 0.2, seed)
+    located = nearby.nearby_mean(split, split.where("split = 'train'"), DISTRICT_KEY, DISTRICT_TARGET, "Latitude", "Longitude", k=k,
+                                 weights=(5, 4), name="neighbour_value", output_dir=os.path.join(out, "nearby"))
+    table = write_table(located, os.path.join(out, "located"))
+    stats = write_table(scaling.fit_scaler(table, [*DISTRICT_NUMERIC, "neighbour_value"]), os.path.join(out, "scaler"))
+    params = scaling.scaler_params(stats)
+    scaled = scaling.standardize(table.withColumn("near", F.col("neighbour_value")), params).fillna(0.0, ["neighbour_value"])
+
+    features = [*DISTRICT_FEATURES, "neighbour_value"]
+    fit = regression.fit_linear(scaled.where("split = 'train'"), features, DISTRICT_TARGET)
+    write_table(regression.model_table(spark, fit), os.path.join(out, "model"))
+    test = scaled.where("split = 'test'").withColumn("prediction", regression.linear_prediction(fit.weights, fit.bias, features))
+    write_table(regression.mean_squared_error(test, target=DISTRICT_TARGET), os.path.join(out, "test_mse"))
+    (mean, scale), (near_mean, _) = params[DISTRICT_TARGET], params["neighbour_value"]
+    return write_table(test.select(
+        DISTRICT_KEY, (F.col(DISTRICT_TARGET) * scale + mean).alias("actual"), F.coalesce("near", F.lit(near_mean)).alias("neighbour_value"),
+        (F.col("prediction") * scale + mean).alias("predicted")), os.path.join(out, "predictions"))

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sparkfit.operators import profiling
+from sparkfit.operators import nearby, profiling
 from sparkfit.plans import house_values
 from sparkfit.sources.tables import DISTRICT_FEATURES, DISTRICT_NUMERIC, DISTRICT_SCHEMA, DISTRICT_TARGET
 from sparkfit.streaming import training
@@ -102,3 +102,48 @@ def test_stream_training_in_any_order_and_after_a_restart(spark, data_root, tmp_
     shuffled[:9].to_parquet(source / "later.parquet", index=False)
     again = {r.name: r for r in training.house_value_stream_training(spark, str(tmp_path), out).collect()}
     assert {name: (r.value, r.n_districts) for name, r in again.items()} == {name: (r.value, r.n_districts) for name, r in model.items()}
+
+
+def nearest_values(d, others, k):
+    """Mean value of the ``k`` nearest other rows for each row of ``d``, by comparing all pairs."""
+    grid = lambda t: np.column_stack([5 * np.round(t.Latitude * 100), 4 * np.round(t.Longitude * 100)]).astype(int)
+    places, means = grid(others), []
+    for place, key in zip(grid(d), d.block_id, strict=True):
+        order = np.lexsort((others.block_id, ((places - place) ** 2).sum(axis=1)))
+        order = order[others.block_id.to_numpy()[order] != key][:k]
+        means.append(others[DISTRICT_TARGET].to_numpy()[order].mean() if len(order) else np.nan)
+    return np.array(means)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
+def test_neighbours_enter_the_regression(spark, data_root, tmp_path, folder):
+    d = usable(os.path.join(data_root, folder))
+    n_test = math.ceil(0.2 * len(d))
+    d["near"] = nearest_values(d, d[n_test:], 10)
+    columns = [*DISTRICT_NUMERIC, "near"]
+    mean, scale = d[columns].mean(), d[columns].std(ddof=0)
+    z = (d[columns] - mean) / scale
+    x = np.column_stack([z[[*DISTRICT_FEATURES, "near"]], np.ones(len(d))])
+    theta, first, second = np.zeros(10), np.zeros(10), np.zeros(10)
+    xt, yt = x[n_test:], z[DISTRICT_TARGET].to_numpy()[n_test:]
+    for t in range(1, 501):
+        slope = 2 * xt.T @ (xt @ theta - yt) / len(xt)
+        first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
+        theta = theta - 0.01 * first / (1 - 0.9 ** t) / (np.sqrt(second / (1 - 0.999 ** t)) + 1e-8)
+    expected = d[:n_test].assign(predicted=(x[:n_test] @ theta) * scale[DISTRICT_TARGET] + mean[DISTRICT_TARGET]).sort_values("block_id")
+    found = house_values.house_value_neighbour_regression(spark, os.path.join(data_root, folder), output_dir=str(tmp_path / "out")).toPandas().sort_values("block_id")
+    assert found.block_id.tolist() == expected.block_id.tolist()
+    assert np.allclose(found.neighbour_value, expected.near)
+    assert np.allclose(found.actual, expected[DISTRICT_TARGET])
+    assert np.allclose(found.predicted, expected.predicted)
+
+
+def test_few_and_crowded_neighbours(spark):
+    # Many rows share one place, one is far away, and one has no coordinates.
+    rows = [(i, float(i), 1.0, 1.0) for i in range(40)] + [(40, 100.0, 80.0, -170.0), (41, 7.0, None, 1.0)]
+    df = spark.createDataFrame(rows, "key long, value double, x double, y double")
+    found = {r.key: r.near for r in nearby.nearby_mean(df, df, "key", "value", "x", "y", k=3, name="near").collect()}
+    assert [found[i] for i in (0, 1, 2, 3, 39, 40, 41)] == [2.0, 5 / 3, 4 / 3, 1.0, 1.0, 1.0, None]
+    alone = df.where("key = 5")
+    assert nearby.nearby_mean(alone, alone, "key", "value", "x", "y", name="near").first().near is None
+    assert nearby.nearby_mean(df.limit(0), df, "key", "value", "x", "y", name="near").count() == 0
