@@ -105,6 +105,29 @@ def decode_images(df: DataFrame, content_col: str = "content", keep_pixels: bool
     return arrow_map(df, [content_col], fields, compute)
 
 
+def rgb_of_image_source(df: DataFrame) -> DataFrame:
+    """Rows of Spark's image source (struct ``image``) as height, width, RGB data and error.
+
+    The source decodes in the JVM, and gives blue, green, red and alpha, or grey.
+    Grey is copied to all channels and alpha dropped without blending.
+    """
+    fields = [T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType()),
+              T.StructField("data", T.BinaryType()), T.StructField("error", T.StringType())]
+
+    def compute(part):
+        out = {f.name: [] for f in fields}
+        for row in part.column(part.schema.get_field_index("image")).to_pylist():
+            good = row is not None and row["height"] > 0 and row["width"] > 0
+            pixels = np.frombuffer(row["data"], np.uint8).reshape(-1, row["nChannels"]) if good else None
+            out["height"].append(row["height"] if good else None)
+            out["width"].append(row["width"] if good else None)
+            out["data"].append(pixels[:, [2, 1, 0] if pixels.shape[1] > 1 else [0, 0, 0]].tobytes() if good else None)
+            out["error"].append(None if good else UNDECODABLE)
+        return out
+
+    return arrow_map(df, ["image"], fields, compute)
+
+
 def _pixels(part, data_col="data"):
     hs = part.column(part.schema.get_field_index("height")).to_pylist()
     ws = part.column(part.schema.get_field_index("width")).to_pylist()

@@ -102,6 +102,21 @@ def read_rgb_images(spark: SparkSession, tables_dir: str, root: str = DEFAULT_RO
     return images.decode_images(files)
 
 
+def card_folder_ingest(spark: SparkSession, root: str, output_dir: str | None = None) -> DataFrame:
+    """Load a card tree on disk, ``root/<split>/<class>/...``, JPEG files included, as one labelled RGB table.
+
+    Writes ``quarantine`` (path and reason of image files that are empty or can't be
+    decoded) and returns the written ``images``: path, split, class_name, height,
+    width and data.
+    """
+    out = output_dir or new_output_dir(spark, "card_folder")
+    decoded = images.rgb_of_image_source(image_files_in_tree(image_source.read_image_tree(spark, root), root))
+    decoded = write_table(decoded, os.path.join(out, "decoded"))
+    write_table(decoded.where("error is not null").select("path", F.col("error").alias("reason")), os.path.join(out, "quarantine"))
+    return write_table(decoded.where("error is null").select("path", "split", "class_name", "height", "width", "data"),
+                       os.path.join(out, "images"))
+
+
 def decodable_images(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Current, decodable image files as RGB (path, split, class_name, height, width, data)."""
     files = current_image_files(spark, tables_dir, root).select("path", "split", "class_name", "content")

@@ -9,6 +9,7 @@ Catalyst prunes the ``content`` column from the Parquet scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,21 @@ def list_image_files(spark: SparkSession, root: str) -> DataFrame:
     return files.select(path.alias("path"), "modificationTime", "length", "content")
 
 
+def read_image_tree(spark: SparkSession, root: str) -> DataFrame:
+    """(path, image) of every image file under ``root``, decoded by Spark's image source.
+
+    It reads what the JVM can decode: JPEG, PNG, BMP, GIF and TIFF, whatever a
+    file's extension says.  ``image`` has no pixels for the others.  Paths begin with
+    ``root`` as given, and are not URL-encoded.
+    """
+    files = spark.read.format("image").option("recursiveFileLookup", "true").option("dropInvalid", "false").load(root)
+    # Origins are URIs, in which a plus sign stands for itself; local ones differ in their number of slashes.
+    path = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
+    local = re.sub("^file:/+", "/", root)
+    path = F.concat(F.lit(root), F.substring(F.regexp_replace(path, "^file:/+", "/"), len(local) + 1, 1 << 30))
+    return files.select(path.alias("path"), "image").where(has_image_extension())
+
+
 def has_image_extension(path_col: str = "path"):
     return F.col(path_col).rlike(IMAGE_EXTENSION_PATTERN)
 
