@@ -73,11 +73,14 @@ def with_blocks(docs: DataFrame, name: str, block_rows: int = BLOCK_ROWS) -> Dat
 
     A table that isn't read straight from files is written to shared storage first.
     """
-    block = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / block_rows)).alias(name)
+    def numbered(df: DataFrame) -> DataFrame:
+        file = df.metadataColumn("_metadata")  # also where the caller has a column of that name
+        return df.select("*", F.xxhash64(file["file_path"], F.floor(file["row_index"] / block_rows)).alias(name))
+
     try:
-        return docs.select("*", block)
+        return numbered(docs)
     except AnalysisException:
-        return write_table(docs, new_output_dir(docs.sparkSession, "documents")).select("*", block)
+        return numbered(write_table(docs, new_output_dir(docs.sparkSession, "documents")))
 
 
 class BlockTable:

@@ -1,5 +1,6 @@
 """Near duplicates, repeated passages and archives against brute force."""
 
+import gzip
 import hashlib
 import re
 from collections import defaultdict
@@ -121,3 +122,30 @@ def test_a_damaged_record_costs_only_itself():
     data = b"".join(members)
     found = warc.records_in(pa.BufferReader(data), 0, len(data))
     assert [warc.parse(r)[0] for r in found] == ["urn:0", "urn:2"]
+
+
+def test_records_with_strange_or_contradictory_headers(spark, tmp_path):
+    # Made up for the test: an address in Latin-1, and a payload that was changed after its digest was taken.
+    good = warc.record("urn:1", "http://a.example/x", b"one", None, "1970-01-01T00:00:00Z")
+    latin = gzip.compress(gzip.decompress(good).replace(b"example/x", b"example/\xe9"))
+    changed = gzip.compress(gzip.decompress(good).replace(b"one", b"two"))
+    file = tmp_path / "all.warc.gz"
+    file.write_bytes(latin + changed + good)
+    archives = spark.createDataFrame([(str(file), file.stat().st_size)], "file string, bytes long")
+    assert sorted((r.uri, r.payload) for r in warc.read_warc(archives).collect()) == [
+        ("http://a.example/x", b"one"), ("http://a.example/�", b"one")]
+
+
+def test_helper_columns_give_way_to_those_of_the_caller(spark):
+    pages = spark.createDataFrame([(1, b"x" * 9, "a", "b"), (2, b"x" * 9, "c", "d")], "id long, payload binary, _key string, _digest string")
+    found = warc.mark_revisits(pages, "id", "payload", min_bytes=5).collect()
+    assert sorted((r.id, r.refers_to, r._key, r._digest) for r in found) == [(1, 2, "a", "b"), (2, None, "c", "d")]
+
+
+def test_a_column_named_like_file_metadata(spark, tmp_path):
+    text = " ".join(map(str, range(20)))
+    docs = spark.createDataFrame([(1, text, "a"), (2, text, "b")], "doc_id long, text string, _metadata string")
+    docs.write.parquet(str(tmp_path / "docs"))
+    for df in (docs, spark.read.parquet(str(tmp_path / "docs"))):
+        found = substring_dedup.remove_repeated_passages(df).collect()
+        assert sorted((r.doc_id, r.text, r._metadata) for r in found) == [(1, text, "a"), (2, "", "b")]
