@@ -8,6 +8,7 @@ to store and compare between runs.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +64,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def corpus_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the corpus into a new token ledger and report its totals by source, language and tokenizer."""
+def corpus_token_counts(spark: SparkSession, batches: Iterable[tuple[str, DataFrame | None, DataFrame | None]]) -> DataFrame:
+    """Apply (name, new and revised documents, deleted ids) batches to a new token ledger, and report its totals."""
     ledger = token_counts.TokenLedger(spark, new_output_dir(spark, "token-ledger"))
-    counted = token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), "byte_bpe_50k")
-    ledger.apply("documents", counted)
+    for name, docs, deleted in batches:
+        counted = None if docs is None else token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), "byte_bpe_50k")
+        ledger.apply(name, counted, deleted)
     return ledger.totals()
 
 

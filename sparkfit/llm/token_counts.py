@@ -2,9 +2,10 @@
 
 A batch of changes never rewrites totals.  It appends one signed row for every
 document that enters (+) or leaves (-) the corpus, and a revised document does
-both.  Totals are plain sums of those rows.  A batch counts from the moment its
-name is in the list of commits, and a name counts once, so a batch that broke
-off or is sent again changes nothing.
+both.  Beside these rows it stores their sums by group, and totals add up only
+such sums, a few rows per batch.  A batch counts from the moment its name is in
+the list of commits, and a name counts once, so a batch that broke off or is sent
+again changes nothing.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfit.llm.token_frames import TEXTS_AT_ONCE, library_encoder
-from sparkfit.session import run_id, write_table
+from sparkfit.session import exists, run_id, write_table
 
 GROUP = ["source", "lang", "tokenizer"]
+SUMS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 CHANGE = "doc_id long, source string, lang string, tokenizer string, n_tokens long, sign int"
 
 
@@ -44,22 +45,22 @@ class TokenLedger:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def _read(self, name: str, columns: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(columns).parquet(os.path.join(self.folder, name))
-        except AnalysisException:  # nothing committed yet
-            return self.spark.createDataFrame([], columns)
-
     def commits(self) -> DataFrame:
         """One row (batch, attempt) per committed batch: of attempts at the same batch, the least counts."""
-        return self._read("commits", "batch string, attempt string").groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        folder, columns = os.path.join(self.folder, "commits"), "batch string, attempt string"
+        there = exists(self.spark, folder)
+        found = self.spark.read.schema(columns).parquet(folder) if there else self.spark.createDataFrame([], columns)
+        return found.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+    def _committed(self, name: str, columns: str) -> DataFrame:
+        """The rows that committed batches stored under a name."""
+        folders = [os.path.join(self.folder, name, r.attempt) for r in self.commits().collect()]
+        return self.spark.read.schema(columns).parquet(*folders) if folders else self.spark.createDataFrame([], columns)
 
-    def changes(self) -> DataFrame:
-        """All signed rows of committed batches."""
-        attempts = [r.attempt for r in self.commits().collect()]
-        if not attempts:
-            return self.spark.createDataFrame([], CHANGE)
-        return self.spark.read.schema(CHANGE).parquet(*[os.path.join(self.folder, "changes", a) for a in attempts])
+    def _leaving(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """Signed rows that take back what is known of some documents; the history of the others isn't shuffled."""
+        known = self._committed("changes", CHANGE).join(rows.select(*keys).distinct(), keys, "left_semi")
+        return known.groupBy("doc_id", *GROUP, "n_tokens").agg((-F.sum("sign")).alias("sign")).where("sign < 0")
 
     def apply(self, batch: str, counted: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
         """Commit new and revised documents (from ``count_tokens``) and deleted ``doc_id`` values.
@@ -73,29 +74,28 @@ class TokenLedger:
         if self.commits().where(F.col("batch") == batch).count():
             return False
         signed = self.spark.createDataFrame([], CHANGE)
-        state = self.changes().groupBy("doc_id", *GROUP, "n_tokens").agg(F.sum("sign").alias("sign")).where("sign > 0")
-        left = state.withColumn("sign", -F.col("sign"))
         if deleted is not None:
-            signed = signed.unionByName(left.join(deleted.select("doc_id").distinct(), "doc_id", "left_semi"))
+            signed = signed.unionByName(self._leaving(deleted, ["doc_id"]))
         if counted is not None:
             values = F.struct("source", "lang", "n_tokens")
             counted = counted.where("doc_id is not null").groupBy("doc_id", "tokenizer").agg(F.max(values).alias("v"))
             counted = write_table(counted.select("doc_id", "v.*", "tokenizer", F.lit(1).alias("sign")),
                                   os.path.join(self.folder, "counted", run_id()))
-            revised = left.join(counted.select("doc_id", "tokenizer"), ["doc_id", "tokenizer"], "left_semi")
+            revised = self._leaving(counted, ["doc_id", "tokenizer"])
             if deleted is not None:
                 revised = revised.join(deleted.select("doc_id").distinct(), "doc_id", "left_anti")
             signed = signed.unionByName(revised).unionByName(counted)
         attempt = run_id()
         names = [c.split()[0] for c in CHANGE.split(", ")]
-        write_table(signed.select(*[F.col(c) if c != "sign" else F.col(c).cast("int") for c in names]),
-                    os.path.join(self.folder, "changes", attempt))
+        signed = write_table(signed.select(*[F.col(c) if c != "sign" else F.col(c).cast("int") for c in names]),
+                             os.path.join(self.folder, "changes", attempt))
+        write_table(signed.groupBy(*GROUP).agg(F.sum("sign").alias("n_docs"), F.sum(F.col("sign") * F.col("n_tokens")).alias("n_tokens")),
+                    os.path.join(self.folder, "sums", attempt))
         write_table(self.spark.createDataFrame([(batch, attempt)], "batch string, attempt string").coalesce(1),
                     os.path.join(self.folder, "commits"), mode="append")
         return True
 
     def totals(self) -> DataFrame:
         """Documents and tokens by source, language and tokenizer; null sources and languages are groups of their own."""
-        signed = self.changes().groupBy(*GROUP).agg(
-            F.sum("sign").alias("n_docs"), F.sum(F.col("sign") * F.col("n_tokens")).alias("n_tokens"))
-        return signed.where("n_docs > 0")
+        sums = self._committed("sums", SUMS).groupBy(*GROUP).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
+        return sums.where("n_docs > 0")

@@ -114,7 +114,8 @@ def test_ledger_counts_the_corpus(spark, tables, read, whole_text):
         source, lang, n = max(values)
         docs, tokens = totals.get((source, lang), (0, 0))
         totals[source, lang] = docs + 1, tokens + n
-    found = {(r.source or "", r.lang or ""): (r.n_docs, r.n_tokens) for r in queries.corpus_token_counts(spark, tables).collect()}
+    batch = ("documents", queries.table(spark, tables, "documents"), None)
+    found = {(r.source or "", r.lang or ""): (r.n_docs, r.n_tokens) for r in queries.corpus_token_counts(spark, [batch, batch]).collect()}
     assert found == totals
 
 
