@@ -112,7 +112,9 @@ def card_folder_ingest(spark: SparkSession, root: str, output_dir: str | None =
     out = output_dir or new_output_dir(spark, "card_folder")
     decoded = images.rgb_of_image_source(image_files_in_tree(image_source.read_image_tree(spark, root), root))
     decoded = write_table(decoded, os.path.join(out, "decoded"))
-    write_table(decoded.where("error is not null").select("path", F.col("error").alias("reason")), os.path.join(out, "quarantine"))
+    bad = decoded.where("error is not null").select("path", F.col("error").alias("reason"))
+    empty = image_source.empty_image_files(spark, root).withColumn("reason", F.lit("empty"))
+    write_table(bad.unionByName(empty), os.path.join(out, "quarantine"))
     return write_table(decoded.where("error is null").select("path", "split", "class_name", "height", "width", "data"),
                        os.path.join(out, "images"))
 

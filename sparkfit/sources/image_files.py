@@ -10,8 +10,10 @@ Catalyst prunes the ``content`` column from the Parquet scan.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,8 @@ def read_image_tree(spark: SparkSession, root: str) -> DataFrame:
 
     It reads what the JVM can decode: JPEG, PNG, BMP, GIF and TIFF, whatever a
     file's extension says.  ``image`` has no pixels for the others.  Paths begin with
-    ``root`` as given, and are not URL-encoded.
+    ``root`` as given, and are not URL-encoded.  Empty files are missing, as in all
+    of Spark's file sources; see ``empty_image_files``.
     """
     files = spark.read.format("image").option("recursiveFileLookup", "true").option("dropInvalid", "false").load(root)
     # Origins are URIs, in which a plus sign stands for itself; local ones differ in their number of slashes.
@@ -50,6 +53,25 @@ def read_image_tree(spark: SparkSession, root: str) -> DataFrame:
     return files.select(path.alias("path"), "image").where(has_image_extension())
 
 
+def empty_image_files(spark: SparkSession, root: str) -> DataFrame:
+    """(path) of the image files without content in the class folders of ``root``, listed by a task per few folders."""
+    system, base = fs.FileSystem.from_uri(root)
+    folders = [base]
+    for _ in range(2):  # splits, then classes
+        folders = [f.path for folder in folders for f in system.get_file_info(fs.FileSelector(folder)) if f.type == fs.FileType.Directory]
+
+    def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for folder in batch["folder"].to_pylist():
+                files = system.get_file_info(fs.FileSelector(folder, recursive=True))
+                empty = [root + f.path[len(base):] for f in files if f.type == fs.FileType.File and not f.size]
+                yield pa.RecordBatch.from_arrays([pa.array(empty, pa.string())], ["path"])
+
+    rows = spark.createDataFrame([(f,) for f in folders], "folder string")
+    return rows.mapInArrow(list_empty, "path string").where(has_image_extension())
+
+
 def has_image_extension(path_col: str = "path"):
     return F.col(path_col).rlike(IMAGE_EXTENSION_PATTERN)
 

@@ -8,6 +8,7 @@ import pytest
 
 from sparkfit.functions import imaging
 from sparkfit.operators import images
+from sparkfit.plans import cards
 
 
 def png_bytes(pixels: np.ndarray, colour: int, filters=None) -> bytes:
@@ -140,3 +141,22 @@ def test_transform_steps_apply_in_order(spark):
     assert np.allclose(rows[0]["values"], expected)
     default = images.transform_images(df).collect()[0]
     assert default["shape"] == [3, 128, 128]
+
+
+def test_a_tree_on_disk_is_loaded_by_content(spark, tmp_path):
+    rng, root, expected = np.random.default_rng(3), tmp_path / "the cards", {}
+    for i, (colour, channels) in enumerate([(2, 3), (0, 1), (6, 4)]):
+        pixels = rng.integers(0, 256, (5, 7, channels), np.uint8)
+        file = root / "train" / f"50% + {i}" / "sub folder" / "a b+c%20.jpg"  # the content is PNG all the same
+        file.parent.mkdir(parents=True)
+        file.write_bytes(png_bytes(pixels, colour))
+        expected[str(file)] = ("train", f"50% + {i}", 5, 7, (pixels[:, :, :3] if channels > 1 else pixels.repeat(3, axis=2)).tobytes())
+    (root / "train" / "ace").mkdir(parents=True)
+    (root / "train" / "ace" / "empty.png").write_bytes(b"")
+    (root / "train" / "ace" / "torn.bmp").write_bytes(b"BM")
+    (root / "train" / "ace" / "notes.txt").write_bytes(b"no image")
+    found = cards.card_folder_ingest(spark, str(root), output_dir=str(tmp_path / "out")).collect()
+    assert {r.path: (r.split, r.class_name, r.height, r.width, bytes(r.data)) for r in found} == expected
+    bad = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    assert {(r.path, r.reason) for r in bad} == {
+        (str(root / "train" / "ace" / name), reason) for name, reason in (("empty.png", "empty"), ("torn.bmp", "undecodable"))}
