@@ -59,6 +59,11 @@ def test_anchors_find_every_close_pair(spark):
     assert {tuple(r) for r in found.collect()} == set(expected)
 
 
+def test_fingerprints_are_not_broadcast(spark):
+    links = simhash.linked_fingerprints(spark.range(100).withColumnRenamed("id", "fingerprint"), 3)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(-5, -4), (-4, -5), (-4, -4)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
