@@ -64,6 +64,11 @@ def test_fingerprints_are_not_broadcast(spark):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_links_are_not_broadcast(spark):
+    links = components._to_smallest(spark.range(1, 100).selectExpr("id as a", "id - 1 as b"), larger_only=True)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(-5, -4), (-4, -5), (-4, -4)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
