@@ -110,14 +110,6 @@ def test_driver_gets_one_state_per_epoch(spark, monkeypatch):
     assert len(got) == 2
 
 
-def test_driver_gets_one_state_per_epoch(spark, monkeypatch):
-    df, _, _ = synthetic(spark)
-    unpack, got = classification._unpack, []
-    monkeypatch.setattr(classification, "_unpack", lambda data: got.append(len(data)) or unpack(data))
-    classification.fit_softmax(df, "key", 3, 6, epochs=2, steps_per_task=1)
-    assert len(got) == 2
-
-
 def test_lbfgs_fits_separable_data(spark):
     df, _, _ = synthetic(spark, seed=2)
     head = classification.fit_softmax_lbfgs(df, 3)
