@@ -160,3 +160,13 @@ def test_a_tree_on_disk_is_loaded_by_content(spark, tmp_path):
     bad = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
     assert {(r.path, r.reason) for r in bad} == {
         (str(root / "train" / "ace" / name), reason) for name, reason in (("empty.png", "empty"), ("torn.bmp", "undecodable"))}
+
+
+def test_enlarged_images_need_no_null_checks_or_reordering(spark):
+    big = imaging.resize_rgb(np.arange(24, dtype=np.uint8).reshape(2, 4, 3), 8, 8)
+    assert big.transpose(2, 0, 1).flags.c_contiguous  # as a tensor takes it
+    df = spark.createDataFrame([("a", png_bytes(big, 2))], "path string, content binary")
+    assert not images.transform_images(df).schema["values"].dataType.containsNull
+    whole = images.images_to_tensors(images.decode_images(df, only_decodable=True))
+    assert not whole.schema["values"].dataType.containsNull
+    assert np.allclose(whole.collect()[0]["values"], imaging.to_tensor(big))
