@@ -9,6 +9,7 @@ import pytest
 from sparkfit.functions import imaging
 from sparkfit.operators import images
 from sparkfit.plans import cards
+from sparkfit.sources import image_files
 
 
 def png_bytes(pixels: np.ndarray, colour: int, filters=None) -> bytes:
@@ -170,3 +171,18 @@ def test_enlarged_images_need_no_null_checks_or_reordering(spark):
     whole = images.images_to_tensors(images.decode_images(df, only_decodable=True))
     assert not whole.schema["values"].dataType.containsNull
     assert np.allclose(whole.collect()[0]["values"], imaging.to_tensor(big))
+
+
+def test_card_folder_gives_the_image_source_only_what_the_png_decoder_leaves(spark, tmp_path):
+    folder = tmp_path / "tree" / "train" / "ace 100%"
+    folder.mkdir(parents=True)
+    pixels = np.arange(24, dtype=np.uint8).reshape(2, 4, 3)
+    for i in range(40):
+        (folder / f"{i}.png").write_bytes(png_bytes(pixels + i, 2))
+    assert image_files.read_image_contents(spark, str(tmp_path / "tree")).count() == 40
+    found = cards.card_folder_ingest(spark, str(tmp_path / "tree"), output_dir=str(tmp_path / "out")).collect()
+    assert {r.path: r.data for r in found} == {str(folder / f"{i}.png"): (pixels + i).tobytes() for i in range(40)}
+    assert not (tmp_path / "out" / "decoded_left").exists()
+    (folder / "bad.PNG").write_bytes(b"made up for the test: not an image")
+    assert len(cards.card_folder_ingest(spark, str(tmp_path / "tree"), output_dir=str(tmp_path / "again")).collect()) == 40
+    assert spark.read.parquet(str(tmp_path / "again" / "decoded_left")).select("path").collect() == [(str(folder / "bad.PNG"),)]
